@@ -33,8 +33,7 @@ def sf(data_dir):
 @pytest.fixture(scope="session")
 def odd(data_dir):
     """The small tables with nulls, repeated rows and repeated keys."""
-    return os.path.join(os.path.dirname(data_dir.rstrip("/")), "testdata", "odd") \
-        if not os.path.isdir(os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
+    return os.path.join(data_dir, "odd")
 
 
 @pytest.fixture()
