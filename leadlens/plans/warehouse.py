@@ -454,3 +454,68 @@ def load_freshness_job(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return load_freshness({n: t.get(n) for n in ("leads", "lead_applications",
                                                  "application_accepts", "application_stages")})
+
+
+def governed_staging(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Staging as governed projections of the sources (every column but the personal ones)."""
+    from leadlens.sources.governed import governed_select
+    t = _tables(spark, root)
+    out = {}
+    for name in ("leads", "lead_applications", "application_accepts", "application_stages",
+                 "affiliates", "lender_tiers"):
+        df = t.get(name)
+        out[name] = governed_select(df, [c for c in df.columns if c not in PERSONAL_COLUMNS],
+                                    where=name)
+    return out
+
+
+def validate_model_job(spark: SparkSession, root: str) -> DataFrame:
+    staging = governed_staging(spark, root)
+    return validate_model(spark, staging, model_tables(spark, staging))
+
+
+MODEL_TABLE_NAMES = ("stage_dim", "date_dimension", "affiliate_dim", "lender_dim", "lead_dim",
+                     "application_fact", "accept_fact", "stage_fact", "application_funnel",
+                     "stage_funnel", "daily_performance")
+
+
+def build_model(spark: SparkSession, staging: dict[str, DataFrame], model_root: str,
+                stage_dim_table: str | None = None) -> DataFrame:
+    """Write every model table as a new version, validate, and report row counts.
+
+    The stage dimension is merged from its seed into the stored dimension (never
+    deleting codes); validation results are stored beside the model.
+    """
+    from leadlens.sources.store import exists, read_version, write_version
+    tables = model_tables(spark, staging)
+    dim_path = stage_dim_table or f"{model_root.rstrip('/')}/stage_dim"
+    stored = (read_version(spark, dim_path) if exists(spark, dim_path)
+              else existing_stage_dimension(staging["application_stages"]))
+    tables["stage_dim"] = seed_stage_dimension(
+        stored.unionByName(existing_stage_dimension(staging["application_stages"]))
+              .groupBy("stage_id").agg(F.first("label", ignorenulls=True).alias("label"),
+                                       F.first("funnel_order", ignorenulls=True).alias("funnel_order"),
+                                       F.first("in_funnel", ignorenulls=True).alias("in_funnel")),
+        stage_seed(spark))
+    counts = []
+    for name in MODEL_TABLE_NAMES:
+        path = f"{model_root.rstrip('/')}/{name}"
+        write_version(tables[name], path)
+        counts.append((name, read_version(spark, path).count()))
+    written = {n: read_version(spark, f"{model_root.rstrip('/')}/{n}") for n in MODEL_TABLE_NAMES}
+    checks = validate_model(spark, staging, written)
+    write_version(checks, f"{model_root.rstrip('/')}/validation")
+    write_version(validation_tally(checks), f"{model_root.rstrip('/')}/validation_tally")
+    return spark.createDataFrame(counts, "table_name string, rows bigint")
+
+
+def warehouse_model_build_job(spark: SparkSession, root: str) -> DataFrame:
+    """Extract into fresh staging, build and validate the model, report table sizes."""
+    from leadlens.session import run_folder
+    from leadlens.sources.loads import staged_tables, staging_specs, warehouse_extract
+    work = run_folder(spark, "warehouse")
+    specs = staging_specs(spark, root)
+    warehouse_extract(spark, root, f"{work}/staging", specs)
+    staging = staged_tables(spark, f"{work}/staging", specs)
+    staging["lender_tiers"] = _tables(spark, root).lender_tiers
+    return build_model(spark, staging, f"{work}/model")
