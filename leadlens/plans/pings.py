@@ -315,3 +315,25 @@ SELECT status_id, CAST(row_number() OVER (ORDER BY pings DESC, status_id) AS INT
        CAST(pings AS BIGINT) AS pings, cost, pings / sum(pings) OVER () AS share
 FROM s
 """
+
+
+def live_hours(pings: DataFrame) -> DataFrame:
+    """Per (day, hour, affiliate) with any ping: first-ping leads, sold leads, reached, sold,
+    sold value and filtered pings, in one table."""
+    rows = clean_pings(pings).withColumn("affiliate_id", F.coalesce("affiliate_id", F.lit(0)))
+    s = F.col("status_id")
+    base = rows.groupBy("business_date", "hour", "affiliate_id").agg(
+        F.count_if(s.isin(*REACHED_STATUSES)).alias("reached"), F.count_if(s == 1).alias("sold"),
+        F.coalesce(F.sum(F.when(s == 1, F.col("cost"))), F.lit(0)).cast("decimal(18,4)")
+         .alias("value"),
+        F.count_if(s == 0).alias("filtered"))
+    leads = hourly_leads(pings)
+    out = base.join(leads, ["business_date", "hour", "affiliate_id"], "left")
+    return out.select("business_date", "hour", "affiliate_id",
+                      F.coalesce("leads", F.lit(0)).cast("bigint").alias("leads"),
+                      F.coalesce("sold_leads", F.lit(0)).cast("bigint").alias("sold_leads"),
+                      "reached", "sold", "value", "filtered")
+
+
+def live_hours_job(spark: SparkSession, root: str) -> DataFrame:
+    return live_hours(Tables(spark, root).pings)
