@@ -1,0 +1,18 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan has fewer splits than cores.
+
+    CPU-heavy per-row work (JSON parsing) on a small table stored as one file
+    would otherwise run in a single task. On large inputs, which already have
+    more splits than cores, this returns ``df`` unchanged and adds no shuffle.
+    """
+    target = minimum or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

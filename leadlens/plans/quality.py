@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from leadlens.constants import TEST_AFFILIATES
 from leadlens.functions.bands import (CATEGORICAL_METRICS, ENTITY_CATEGORICALS, INCOME_METRIC,
-                                      NUMERIC_METRICS, UNKNOWN, band_of, metric_fields)
+                                      NUMERIC_METRICS, UNKNOWN, band_by_metric, metric_fields)
 from leadlens.functions.cast import try_cast
 from leadlens.functions.stats import assess_rate, assess_shift, ratio
+from leadlens.operators.partitioning import spread
 from leadlens.operators.topk import top_k
 from leadlens.plans.pings import in_window, not_test_lender, pings_by_pair
 from leadlens.plans.reports import not_test_affiliate
@@ -53,16 +54,30 @@ def _value(rec: Column, fields) -> Column:
     return expr
 
 
-def _numeric_entries(rec: Column) -> list[Column]:
+def _raw_entries(rec: Column, categoricals) -> list[Column]:
+    """(metric, numeric?, present, text) for every measure, before banding."""
     out = []
     for metric in NUMERIC_METRICS:
         fields = metric_fields(metric)
-        b = band_of(try_cast(_value(rec, fields), "double"), metric)
-        out.append(F.struct(F.lit(metric).alias("metric"), _present(rec, fields).alias("present"),
-                            b["band"].alias("band"), b["band_order"].alias("band_order")))
+        out.append(F.struct(F.lit(metric).alias("metric"), F.lit(True).alias("numeric"),
+                            _present(rec, fields).alias("present"),
+                            _value(rec, fields).alias("text")))
+    for metric in categoricals:
+        out.append(F.struct(F.lit(metric).alias("metric"), F.lit(False).alias("numeric"),
+                            _present(rec, (metric,)).alias("present"),
+                            F.try_element_at(rec, F.lit(metric)).alias("text")))
     return out
 
 
+def _banded(entries: DataFrame, keys) -> DataFrame:
+    """Adds band and band_order: numeric bands by edge, categoricals as their text."""
+    b = band_by_metric(F.col("metric"), try_cast(F.col("text"), "double"))
+    return entries.select(
+        *keys, "metric", "present",
+        F.when(F.col("numeric"), b["band"]).otherwise(category_text(F.col("text"))).alias("band"),
+        F.when(F.col("numeric"), b["band_order"]).otherwise(F.lit(0)).alias("band_order"))
+
+
 def category_text(text: Column) -> Column:
     """A categorical value as text; JSON booleans spelled True/False; null -> unknown."""
     return (F.when(text.isNull(), F.lit(UNKNOWN))
@@ -71,12 +86,6 @@ def category_text(text: Column) -> Column:
              .otherwise(text))
 
 
-def _categorical_entries(rec: Column, metrics) -> list[Column]:
-    return [F.struct(F.lit(m).alias("metric"), _present(rec, (m,)).alias("present"),
-                     category_text(F.try_element_at(rec, F.lit(m))).alias("band"),
-                     F.lit(0).alias("band_order")) for m in metrics]
-
-
 def result_text(rec: Column) -> Column:
     """The record's Result; absent, null or empty -> unknown."""
     r = F.try_element_at(rec, F.lit("Result"))
@@ -85,47 +94,51 @@ def result_text(rec: Column) -> Column:
 
 def band_metrics(rows: DataFrame) -> DataFrame:
     """Per (quality_id, numeric metric present): band and band order."""
-    parsed = rows.select("quality_id", _record().alias("rec"))
-    e = parsed.select("quality_id", F.explode(F.array(*_numeric_entries(F.col("rec")))).alias("e"))
-    return e.where("e.present").select("quality_id", "e.metric", "e.band", "e.band_order")
+    parsed = spread(rows.select("quality_id", "record")).select("quality_id", _record().alias("rec"))
+    e = (parsed.select("quality_id", F.explode(F.array(*_raw_entries(F.col("rec"), ()))).alias("e"))
+               .select("quality_id", "e.*").where("present"))
+    return _banded(e, ["quality_id"]).select("quality_id", "metric", "band", "band_order")
 
 
 def _entries(rows: DataFrame, keys, categoricals) -> DataFrame:
     """One row per (record, metric present): keys, metric, band, order, result, is_categorical."""
-    parsed = rows.select(*keys, _record().alias("rec"))
-    entries = _numeric_entries(F.col("rec")) + _categorical_entries(F.col("rec"), categoricals)
-    return (parsed.select(*keys, result_text(F.col("rec")).alias("result"),
-                          F.explode(F.array(*entries)).alias("e"))
-                  .select(*keys, "result", "e.metric", "e.present", "e.band", "e.band_order"))
+    parsed = spread(rows.select(*keys, "record")).select(*keys, _record().alias("rec"))
+    raw = (parsed.select(*keys, result_text(F.col("rec")).alias("result"),
+                         F.explode(F.array(*_raw_entries(F.col("rec"), categoricals))).alias("e"))
+                 .select(*keys, "result", "e.*"))
+    return _banded(raw, [*keys, "result"])
 
 
 def quality_histogram(rows: DataFrame) -> DataFrame:
-    """Daily whole-population histogram per (metric, band, result), with free-text guards."""
+    """Daily whole-population histogram per (metric, band, result), with free-text guards.
+
+    Records are parsed once and counted per (day, metric, band, result),
+    absent fields included; both caps (distinct results per day, distinct
+    categorical values per day with absent and null as one) are then read off
+    that small aggregate before absent entries are dropped.
+    """
     scoped = rows.where(F.col("scope") == "all")
     entries = _entries(scoped, ["business_date"], CATEGORICAL_METRICS)
-    per_day = Window.partitionBy("business_date")
-    # Distinct results per day and distinct categorical values per (day, metric), absent
-    # and null counting together as one value.
-    results = (scoped.select("business_date", result_text(_record()).alias("result"))
-                     .groupBy("business_date").agg(F.countDistinct("result").alias("_results")))
-    categorical = entries.where(F.col("metric").isin(*CATEGORICAL_METRICS))
-    values = (categorical.select("business_date", "metric",
-                                 F.when(F.col("present") & (F.col("band") != UNKNOWN),
-                                        F.col("band")).alias("v"))
-                         .groupBy("business_date", "metric")
-                         .agg(F.count_distinct(F.coalesce("v", F.lit("\u0000missing")))
-                              .alias("_values")))
-    kept = entries.where("present")
-    labelled = (kept.join(results, "business_date", "left")
-                    .join(values, ["business_date", "metric"], "left")
-                    .select("business_date", "metric",
-                            F.when(F.coalesce(F.col("_values"), F.lit(0)) > CATEGORY_CAP,
-                                   F.lit(HIGH_CARDINALITY)).otherwise(F.col("band")).alias("band"),
-                            F.when(F.col("_results") > CATEGORY_CAP, F.lit(MANY))
-                             .otherwise(F.col("result")).alias("result"),
-                            "band_order"))
+    counted = entries.groupBy("business_date", "metric", "present", "band", "result").agg(
+        F.min("band_order").alias("band_order"), F.count("*").alias("n"))
+    day = Window.partitionBy("business_date")
+    day_metric = Window.partitionBy("business_date", "metric")
+    value = F.when(F.col("present") & (F.col("band") != UNKNOWN), F.col("band")).otherwise(
+        F.lit("\u0000missing"))
+    capped = (counted
+              .withColumn("_results", F.size(F.collect_set("result").over(day)))
+              .withColumn("_values", F.size(F.collect_set(value).over(day_metric)))
+              .where(F.col("present")))
+    categorical = F.col("metric").isin(*CATEGORICAL_METRICS)
+    labelled = capped.select(
+        "business_date", "metric",
+        F.when(categorical & (F.col("_values") > CATEGORY_CAP), F.lit(HIGH_CARDINALITY))
+         .otherwise(F.col("band")).alias("band"),
+        F.when(F.col("_results") > CATEGORY_CAP, F.lit(MANY)).otherwise(F.col("result"))
+         .alias("result"),
+        "band_order", "n")
     return (labelled.groupBy("business_date", "metric", "band", "result")
-                    .agg(F.min("band_order").alias("band_order"), F.count("*").alias("n")))
+                    .agg(F.min("band_order").alias("band_order"), F.sum("n").alias("n")))
 
 
 def entity_days(fetches: DataFrame) -> DataFrame:

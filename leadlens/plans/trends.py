@@ -50,15 +50,17 @@ def _split_sums(rows: DataFrame, keys, columns) -> DataFrame:
     return rows.groupBy(*keys).agg(*aggs)
 
 
-def _measure_rows(sums: DataFrame, keys, measures, extra=()) -> DataFrame:
-    """Long rows (keys, measure, rn, rd, bn, bd, window_den) from split sums."""
+def _measure_rows(sums: DataFrame, keys, measures, extra: dict | None = None) -> DataFrame:
+    """Long rows (keys, extra columns, measure, rn, rd, bn, bd, window_den) from split sums."""
+    extra = extra or {}
     items = [F.struct(F.lit(name).alias("measure"),
                       F.col(f"{num}__recent").alias("rn"), F.col(f"{den}__recent").alias("rd"),
                       F.col(f"{num}__before").alias("bn"), F.col(f"{den}__before").alias("bd"),
                       F.col(f"{den}__all").alias("window_den"))
              for name, num, den in measures]
-    return sums.select(*keys, *extra, F.explode(F.array(*items)).alias("m")).select(
-        *keys, *extra, "m.*")
+    return (sums.select(*keys, *[e.alias(n) for n, e in extra.items()],
+                        F.explode(F.array(*items)).alias("m"))
+                .select(*keys, *extra, "m.*"))
 
 
 def lender_trends(rollup: DataFrame) -> DataFrame:
@@ -94,9 +96,10 @@ def affiliate_trends(rows: DataFrame, affiliates: DataFrame, as_of=AS_OF, days:
                         "affiliate_id", "left"))
     long = _measure_rows(sums.join(names, "affiliate_id", "left"), ["affiliate_id"],
                          AFFILIATE_MEASURES,
-                         extra=[F.coalesce("_name", "_report_name").alias("name"),
-                                F.col("received__all").cast("bigint").alias("leads"),
-                                F.col("revenue__all").alias("revenue"), "journey_version"])
+                         extra={"name": F.coalesce("_name", "_report_name"),
+                                "leads": F.col("received__all").cast("bigint"),
+                                "revenue": F.col("revenue__all"),
+                                "journey_version": F.col("journey_version")})
     long = long.where(~((F.col("measure") == "leads_to_statement")
                         & F.coalesce(F.col("journey_version") == 1, F.lit(False))))
     a = assess_rate(F.col("rn"), F.col("rd"), F.col("bn"), F.col("bd"))
@@ -329,7 +332,8 @@ def buyer_digest(trends: DataFrame, pairs: DataFrame, mix: DataFrame, weeks: Dat
                                          & F.col("pace_trendable")))
     pair_top = top_k(moved, 20, [F.desc("value"), F.asc("lender_id"), F.asc("affiliate_id")])
     shifts = mix.where((F.col("buyer_kind") == "lender") & (F.col("shift") != 0))
-    last = weeks.where(F.col("week") == F.max("week").over(Window.partitionBy()))
+    last = (weeks.withColumn("_last_week", F.max("week").over(Window.partitionBy()))
+                 .where(F.col("week") == F.col("_last_week")))
     falls = top_k(last.where(F.col("revenue_change") < 0), 10,
                   [F.asc("revenue_change"), F.asc_nulls_first("lender_id")])
     rises = top_k(last.where(F.col("revenue_change") > 0), 5,
@@ -406,7 +410,7 @@ def buyer_digest_job(spark: SparkSession, root: str) -> DataFrame:
     rollup = lender_rollup(rows, t.lender_tiers)
     tier_totals = (resolved_lender(in_window(rows), t.lender_tiers)
                    .groupBy("lender_id", "lender_tier_id").agg(F.sum("revenue").alias("revenue")))
-    mapping = tier_mapping_admin(t.tier_mapping_edits, t.lender_tiers)[0]
+    mapping = tier_mapping_admin(t.tier_mapping_edits, t.lender_tiers)[1]
     brands = consensus_profile(resolve_mapping(t.lender_tiers, mapping))
     return buyer_digest(lender_trends(rollup), pair_drilldown(pings_by_pair(t.pings)),
                         buyer_mix_trend(quality_by_entity(t.quality_rows, t.report_fetches),

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from leadlens.constants import AFFILIATE_REPORT_SOURCES
 from leadlens.functions.cast import try_cast
+from leadlens.operators.partitioning import spread
 from leadlens.sources.tables import Tables
 
 # Tier report fields: output column -> JSON field names, first non-null wins.
@@ -86,8 +87,8 @@ def record_bodies(fetches: DataFrame, kinds) -> DataFrame:
     """Bodies of the reports of record of the given kinds."""
     wanted = fetches.where(F.col("kind").isin(*kinds))
     rec = report_of_record(wanted).select("fetch_id", F.col("complete").alias("record_complete"))
-    return wanted.join(rec, "fetch_id").select("business_date", "kind", "fetch_id", "fetched_at",
-                                               "complete", "body")
+    return spread(wanted.join(rec, "fetch_id").select("business_date", "kind", "fetch_id",
+                                                      "fetched_at", "complete", "body"))
 
 
 def _parse_object(body: Column) -> Column:
