@@ -94,7 +94,7 @@ def result_text(rec: Column) -> Column:
 
 def band_metrics(rows: DataFrame) -> DataFrame:
     """Per (quality_id, numeric metric present): band and band order."""
-    parsed = spread(rows.select("quality_id", "record")).select("quality_id", _record().alias("rec"))
+    parsed = spread(rows).select("quality_id", _record().alias("rec"))
     e = (parsed.select("quality_id", F.explode(F.array(*_raw_entries(F.col("rec"), ()))).alias("e"))
                .select("quality_id", "e.*").where("present"))
     return _banded(e, ["quality_id"]).select("quality_id", "metric", "band", "band_order")
@@ -102,7 +102,7 @@ def band_metrics(rows: DataFrame) -> DataFrame:
 
 def _entries(rows: DataFrame, keys, categoricals) -> DataFrame:
     """One row per (record, metric present): keys, metric, band, order, result, is_categorical."""
-    parsed = spread(rows.select(*keys, "record")).select(*keys, _record().alias("rec"))
+    parsed = rows.select(*keys, _record().alias("rec"))
     raw = (parsed.select(*keys, result_text(F.col("rec")).alias("result"),
                          F.explode(F.array(*_raw_entries(F.col("rec"), categoricals))).alias("e"))
                  .select(*keys, "result", "e.*"))
@@ -117,7 +117,7 @@ def quality_histogram(rows: DataFrame) -> DataFrame:
     categorical values per day with absent and null as one) are then read off
     that small aggregate before absent entries are dropped.
     """
-    scoped = rows.where(F.col("scope") == "all")
+    scoped = spread(rows).where(F.col("scope") == "all")
     entries = _entries(scoped, ["business_date"], CATEGORICAL_METRICS)
     counted = entries.groupBy("business_date", "metric", "present", "band", "result").agg(
         F.min("band_order").alias("band_order"), F.count("*").alias("n"))
@@ -154,7 +154,7 @@ def entity_days(fetches: DataFrame) -> DataFrame:
 
 def quality_by_entity(rows: DataFrame, fetches: DataFrame) -> DataFrame:
     """Daily histograms per affiliate and per lender tier; two categoricals capped per entity-day."""
-    scoped = rows.where(F.col("scope").isin("affiliate", "tier")).select(
+    scoped = spread(rows).where(F.col("scope").isin("affiliate", "tier")).select(
         F.col("scope").alias("entity_kind"),
         F.when(F.col("scope") == "affiliate", F.col("affiliate_id"))
          .otherwise(F.col("lender_tier_id")).alias("entity_id"),
@@ -165,11 +165,12 @@ def quality_by_entity(rows: DataFrame, fetches: DataFrame) -> DataFrame:
     entries = _entries(keyed, keys, ENTITY_CATEGORICALS).where("present")
     counts = (entries.groupBy(*keys, "metric", "band", "result")
                      .agg(F.min("band_order").alias("band_order"), F.count("*").alias("n")))
-    distinct_values = (counts.where(F.col("metric").isin(*ENTITY_CATEGORICALS))
-                             .groupBy(*keys, "metric").agg(F.countDistinct("band").alias("_v")))
-    over_cap = distinct_values.where(F.col("_v") > CATEGORY_CAP).drop("_v")
-    return (counts.join(over_cap, keys + ["metric"], "left_anti")
-                  .where(F.col("result") != NOT_PROCESSED)
+    # Distinct values per (entity, day, metric) read off the aggregate; the cap only
+    # applies to the two categoricals.
+    values = F.size(F.collect_set("band").over(Window.partitionBy(*keys, "metric")))
+    capped = counts.withColumn("_v", values).where(
+        ~(F.col("metric").isin(*ENTITY_CATEGORICALS) & (F.col("_v") > CATEGORY_CAP)))
+    return (capped.where(F.col("result") != NOT_PROCESSED)
                   .select(*keys, "metric", "band", "result", "band_order", "n"))
 
 

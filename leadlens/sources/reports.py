@@ -85,10 +85,10 @@ def report_of_record(fetches: DataFrame) -> DataFrame:
 
 def record_bodies(fetches: DataFrame, kinds) -> DataFrame:
     """Bodies of the reports of record of the given kinds."""
-    wanted = fetches.where(F.col("kind").isin(*kinds))
+    wanted = spread(fetches).where(F.col("kind").isin(*kinds))
     rec = report_of_record(wanted).select("fetch_id", F.col("complete").alias("record_complete"))
-    return spread(wanted.join(rec, "fetch_id").select("business_date", "kind", "fetch_id",
-                                                      "fetched_at", "complete", "body"))
+    return wanted.join(rec, "fetch_id").select("business_date", "kind", "fetch_id", "fetched_at",
+                                               "complete", "body")
 
 
 def _parse_object(body: Column) -> Column:
