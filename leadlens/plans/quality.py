@@ -179,14 +179,17 @@ def quality_lift(hist: DataFrame, as_of=AS_OF, days: int = DAYS, columns: int =
     """Per (metric, band) and each of the commonest results: rate and lift against the metric."""
     rows = in_window(hist, as_of, days)
     top = top_k(rows.groupBy("result").agg(F.sum("n").alias("_n")), columns,
-                [F.desc("_n"), F.asc("result")], "_col").select("result")
+                [F.desc("_n"), F.asc("result")], "_col").select("_col", "result")
     band = rows.groupBy("metric", "band").agg(F.sum("n").alias("n"),
                                               F.min("band_order").alias("band_order"))
     metric_total = band.groupBy("metric").agg(F.sum("n").alias("_mt"))
-    band_result = rows.join(F.broadcast(top), "result").groupBy("metric", "band", "result").agg(
-        F.sum("n").alias("_nr"))
+    band_result = (rows.join(F.broadcast(top.select("result")), "result")
+                       .groupBy("metric", "band", "result").agg(F.sum("n").alias("_nr")))
     metric_result = band_result.groupBy("metric", "result").agg(F.sum("_nr").alias("_mr"))
-    grid = band.join(F.broadcast(top), how="cross")
+    # Every band gets one row per column result: explode the column positions, then
+    # look each position's result up in the (at most ``columns``-row) top table.
+    grid = (band.select("*", F.explode(F.sequence(F.lit(1), F.lit(columns))).alias("_col"))
+                .join(F.broadcast(top), "_col").drop("_col"))
     out = (grid.join(metric_total, "metric")
                .join(band_result, ["metric", "band", "result"], "left")
                .join(metric_result, ["metric", "result"], "left"))
@@ -293,7 +296,7 @@ def lender_demographics(by_entity: DataFrame, tiers: DataFrame, as_of=AS_OF,
     """Offered, passed and sold per (metric, lender, band), plus all lenders together."""
     rows = (in_window(by_entity, as_of, days).where(F.col("entity_kind") == "tier")
             .withColumnRenamed("entity_id", "lender_tier_id")
-            .join(F.broadcast(tier_lenders(tiers)), "lender_tier_id", "left")
+            .join(tier_lenders(tiers), "lender_tier_id", "left")
             .withColumn("lender_id", F.coalesce(F.col("_lender"), -F.col("lender_tier_id"))))
     r = F.col("result")
     per = rows.groupBy("metric", "lender_id", "band").agg(
@@ -316,7 +319,7 @@ def purchases(by_entity: DataFrame, tiers: DataFrame, as_of=AS_OF, days: int = D
             .where((F.col("entity_kind") == "tier") & (F.col("result") == "Sold")
                    & ~((F.col("metric") == "Age") & (F.col("band") == "<18")))
             .withColumnRenamed("entity_id", "lender_tier_id")
-            .join(F.broadcast(tier_lenders(tiers)), "lender_tier_id", "left"))
+            .join(tier_lenders(tiers), "lender_tier_id", "left"))
     buyer = F.explode(F.array(
         F.struct(F.lit("tier").alias("buyer_kind"), F.col("lender_tier_id").alias("buyer_id")),
         F.struct(F.lit("lender").alias("buyer_kind"),
@@ -344,7 +347,7 @@ def buyer_profile(hist: DataFrame, by_entity: DataFrame, tiers: DataFrame, as_of
     bought = bought_band.groupBy("buyer_kind", "buyer_id", "metric").agg(
         F.sum("n").alias("bought"))
     shown = bought.join(_shown_buyers(bought, minimum), ["buyer_kind", "buyer_id"], "left_semi")
-    grid = shown.where(F.col("bought") > 0).join(F.broadcast(pool), "metric")
+    grid = shown.where(F.col("bought") > 0).join(pool, "metric")
     out = grid.join(bought_band, ["buyer_kind", "buyer_id", "metric", "band"], "left")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     share = n / F.col("bought")

@@ -149,3 +149,29 @@ def test_quality_jobs_run(spark, sf):
     assert lift.select("result").distinct().count() == 4
     sc = q.scorecard_job(spark, sf).collect()
     assert 0 < len(sc) <= 80
+
+
+def test_quality_lift_equals_brute_force(spark, sf):
+    import datetime as dt
+    import math
+    hist = q.quality_histogram_job(spark, sf)
+    pdf = hist.toPandas()
+    pdf = pdf[pdf.business_date >= dt.date(2026, 11, 1)]
+    totals = pdf.groupby("result").n.sum().reset_index().sort_values(["n", "result"],
+                                                                     ascending=[False, True])
+    top = list(totals.result[:4])
+    band = pdf.groupby(["metric", "band"]).n.sum()
+    metric_total = pdf.groupby("metric").n.sum()
+    br = pdf.groupby(["metric", "band", "result"]).n.sum()
+    mr = pdf.groupby(["metric", "result"]).n.sum()
+    want = {}
+    for (metric, b), n in band.items():
+        for r in top:
+            rate = 100 * br.get((metric, b, r), 0) / n
+            lift = rate - 100 * mr.get((metric, r), 0) / metric_total[metric]
+            want[(metric, b, r)] = (n, lift) if n >= 10 else (None, None)
+    got = {(x.metric, x.band, x.result): (x.n, x.lift) for x in q.quality_lift(hist).collect()}
+    assert set(got) == set(want)
+    for k, (n, lift) in want.items():
+        assert got[k][0] == n
+        assert (lift is None and got[k][1] is None) or math.isclose(got[k][1], lift, abs_tol=1e-9)
