@@ -21,11 +21,16 @@ def sessionize(activity: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> D
     """Per user, page views split into sessions by gaps strictly over ``gap_seconds``."""
     views = activity.select("activity_id", "at", "username", "path")
     tagged = assign_sessions(views, "username", "at", "activity_id", gap_seconds)
-    agg = tagged.groupBy("username", "session_no").agg(
-        F.min("at").alias("started"), F.max("at").alias("last"), F.count("*").alias("views"),
-        F.array_sort(F.collect_list(F.struct("at", "activity_id", "path"))).alias("_v"))
-    pages = F.array_distinct(F.transform(F.col("_v"), lambda v: v["path"]))
-    return agg.select("username", "session_no", "started", "last", "views", pages.alias("pages"))
+    keys = ["username", "session_no"]
+    stats = tagged.groupBy(*keys).agg(F.min("at").alias("started"), F.max("at").alias("last"),
+                                      F.count("*").alias("views"))
+    # Pages in first-seen order: reduce to one row per distinct path first, so a session's
+    # list is as long as its distinct pages, never its views.
+    firsts = tagged.groupBy(*keys, "path").agg(F.min(F.struct("at", "activity_id")).alias("_f"))
+    pages = firsts.groupBy(*keys).agg(F.transform(
+        F.array_sort(F.collect_list(F.struct("_f", "path"))), lambda p: p["path"]).alias("pages"))
+    return (stats.join(pages, keys)
+                 .select("username", "session_no", "started", "last", "views", "pages"))
 
 
 def failed_sign_ins(sign_ins: DataFrame) -> DataFrame:
