@@ -519,3 +519,73 @@ def warehouse_model_build_job(spark: SparkSession, root: str) -> DataFrame:
     staging = staged_tables(spark, f"{work}/staging", specs)
     staging["lender_tiers"] = _tables(spark, root).lender_tiers
     return build_model(spark, staging, f"{work}/model")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_LOCAL = "timezone('Australia/Sydney', {c} AT TIME ZONE 'UTC')"
+
+STAGE_FACT_SQL = f"""
+WITH d AS (
+  SELECT * FROM application_stages
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY loaded_utc) = 1
+), seed(stage_id, stage_label, funnel_order, in_funnel) AS (VALUES
+  (1, 'Received', 10, true), (2, 'Landed', 20, true), (3, 'AcceptedTC', 30, true),
+  (4, 'RequireBankStatement', 40, true), (5, 'CredfinLanded', 50, true),
+  (6, 'ProvisoLanded', 50, true), (7, 'BankStatementExtracted', 60, true),
+  (8, 'BeginSell', 70, true), (9, 'SellCompleted', 80, true), (10, 'Offer', 90, true),
+  (11, 'OfferAccepted', 100, false), (12, 'Interstitial', 85, true), (13, 'Decline', 90, true),
+  (14, 'DuplicateBankstatement', NULL, false), (15, 'RefreshBankStatement', NULL, false),
+  (16, 'BankstatementRetry', NULL, false), (17, 'NoPrimaryIncomeSource', NULL, false))
+SELECT d.id, lower(d.lead_application_id) AS application_id, d.affiliate_id, d.stage_id,
+       d.date_created AS stage_utc, {_LOCAL.format(c="d.date_created")} AS stage_local,
+       CAST(strftime({_LOCAL.format(c="d.date_created")}, '%Y%m%d') AS INTEGER) AS stage_date_key,
+       d.loaded_utc, s.stage_label, CAST(s.funnel_order AS INTEGER) AS funnel_order, s.in_funnel
+FROM d LEFT JOIN seed s USING (stage_id)
+"""
+
+UNKNOWN_CODES_SQL = """
+WITH d AS (
+  SELECT * FROM application_stages
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY loaded_utc) = 1
+)
+SELECT stage_id, count(*) AS events, count(DISTINCT lower(lead_application_id)) AS applications
+FROM d WHERE stage_id IS NOT NULL AND stage_id NOT BETWEEN 1 AND 17
+GROUP BY stage_id
+"""
+
+ACCEPT_FACT_SQL = f"""
+SELECT lower(id) AS accept_id, lower(lead_application_id) AS application_id,
+       lower(lead_id) AS lead_id, affiliate_id, lender_tier_id, date_created AS accepted_utc,
+       {_LOCAL.format(c="date_created")} AS accepted_local,
+       CAST(strftime({_LOCAL.format(c="date_created")}, '%Y%m%d') AS INTEGER) AS accepted_date_key
+FROM application_accepts
+"""
+
+LEAD_DIM_SQL = f"""
+SELECT lower(id) AS lead_id, city, state_code, date_created AS created_utc,
+       {_LOCAL.format(c="date_created")} AS created_local,
+       CAST(strftime({_LOCAL.format(c="date_created")}, '%Y%m%d') AS INTEGER) AS created_date_key
+FROM leads
+"""
+
+AFFILIATE_DIM_SQL = """
+SELECT id AS affiliate_id, name, display_name, affiliate_group_id AS group_id, group_name,
+       is_internal_source AS is_internal, is_active, is_deleted,
+       id IN (13, 144, 145, 162) AS is_test
+FROM affiliates
+"""
+
+LOAD_FRESHNESS_SQL = """
+WITH t AS (
+  SELECT 'leads' AS target, count(*) AS rows, CAST(NULL AS BIGINT) AS last_value,
+         max(loaded_utc) AS last_loaded FROM leads
+  UNION ALL SELECT 'lead_applications', count(*), NULL, max(loaded_utc) FROM lead_applications
+  UNION ALL SELECT 'application_accepts', count(*), NULL, max(loaded_utc) FROM application_accepts
+  UNION ALL SELECT 'application_stages', count(*), max(id), max(loaded_utc) FROM application_stages
+)
+SELECT target, rows, last_value, last_loaded,
+       CAST(floor(epoch(TIMESTAMP '2026-12-01 00:00:00' - last_loaded) / 60) AS BIGINT)
+         AS minutes_since_load
+FROM t
+"""
