@@ -67,3 +67,23 @@ def trailing_counts(df: DataFrame, key: str, ts: str, window_seconds: int) -> Da
                .rangeBetween(-width, 0))
     return (copies.withColumn("trailing", F.count("*").over(w))
                   .where("_own").drop("_t", "_home", "_own"))
+
+
+def ordered_positions(df: DataFrame, key: str, ts: str, tiebreak: str,
+                      bucket_seconds: int = 3600, name: str = "position") -> DataFrame:
+    """Adds the 1-based position of each row within its key, in (ts, tiebreak) order.
+
+    Rows are numbered inside (key, time bucket) partitions; each bucket's offset
+    is the running count of the key's earlier buckets, taken from a small
+    per-bucket aggregate. Rows need a non-NULL ``ts``.
+    """
+    ev = df.withColumn("_b", F.floor(_epoch(ts) / (bucket_seconds * MICROS)))
+    per_bucket = ev.groupBy(key, "_b").agg(F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(key).orderBy("_b")
+                                    .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = per_bucket.select(F.col(key).alias("_k"), F.col("_b").alias("_ob"),
+                                F.coalesce(before, F.lit(0)).alias("_before"))
+    inside = Window.partitionBy(key, "_b").orderBy(ts, tiebreak)
+    joined = ev.join(offsets, F.col(key).eqNullSafe(F.col("_k")) & (F.col("_b") == F.col("_ob")))
+    return (joined.withColumn(name, (F.col("_before") + F.row_number().over(inside)).cast("int"))
+                  .drop("_b", "_k", "_ob", "_before"))

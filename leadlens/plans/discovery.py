@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadlens.functions.time import as_datetime, ts_ntz
+from leadlens.operators.sessions import ordered_positions
 from leadlens.operators.topk import top_k
 from leadlens.plans.warehouse import dedupe_stages
 from leadlens.sources.tables import ALL_TABLES, Tables
@@ -80,8 +81,7 @@ def numbered_journeys(stages: DataFrame) -> DataFrame:
     """De-duplicated timed events numbered 1, 2, ... within their application."""
     rows = dedupe_stages(stages).where(F.col("date_created").isNotNull()).withColumn(
         "application_id", F.lower("lead_application_id"))
-    w = Window.partitionBy("application_id").orderBy("date_created", "id")
-    return rows.withColumn("position", F.row_number().over(w))
+    return ordered_positions(rows, "application_id", "date_created", "id")
 
 
 def journey_positions(stages: DataFrame) -> DataFrame:
