@@ -27,6 +27,7 @@ HOURS_SCHEMA = ("business_date date, hour int, affiliate_id int, leads bigint, s
 def refresh_batch(batch: DataFrame, epoch_id: int, store: str, today=TODAY) -> None:
     spark = batch.sparkSession
     new = append_new(batch.dropDuplicates(["id"]), f"{store}/pings", "id", epoch_id)
+    # Day lists (the days a batch touches, the days already final) are calendar-bounded.
     days = sorted(r.d for r in new.where(F.col("date_created").isNotNull())
                   .select(F.to_date("date_created").alias("d")).distinct().collect())
     if not days:
