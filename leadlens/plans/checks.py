@@ -13,7 +13,7 @@ from leadlens.plans.norms import period_norm_days, period_vs_norm
 from leadlens.plans.pings import clean_pings, hourly_filtered, hourly_leads, hourly_sales, pings_by_tier
 from leadlens.plans.reports import calendar
 from leadlens.plans.warehouse import stage_fact, stage_seed
-from leadlens.sources.reports import (_get, _money, _parse_object, affiliate_report,
+from leadlens.sources.reports import (affiliate_report, money_field, parse_object,
                                       report_of_record, tier_report)
 from leadlens.sources.tables import Tables
 
@@ -100,9 +100,9 @@ def tier_fetch_totals(fetches: DataFrame) -> DataFrame:
     return (fetches.where((F.col("kind") == "tiers") & (F.col("status") == "ok")
                           & F.col("body").isNotNull())
                    .select("fetch_id", "business_date", "fetched_at", "complete",
-                           _parse_object(F.col("body")).alias("j"))
+                           parse_object(F.col("body")).alias("j"))
                    .select("fetch_id", "business_date", "fetched_at", "complete",
-                           _money("j", ("TotalRevenue",)).alias("revenue")))
+                           money_field("j", ("TotalRevenue",)).alias("revenue")))
 
 
 def data_check(fetches: DataFrame, pings: DataFrame, start="2026-08-03", end="2026-11-29") -> DataFrame:

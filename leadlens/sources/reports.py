@@ -48,21 +48,21 @@ def _text_struct(fields) -> T.StructType:
     return T.StructType([T.StructField(f, T.StringType()) for f in sorted(set(fields))])
 
 
-def _get(obj: str, name: str) -> Column:
+def member(obj: str, name: str) -> Column:
     """A member of a parsed JSON object (exact, case-sensitive key), NULL when absent."""
     return F.try_element_at(F.col(obj), F.lit(name))
 
 
 def _first(obj: str, names) -> Column:
-    return F.coalesce(*[_get(obj, n) for n in names])
+    return F.coalesce(*[member(obj, n) for n in names])
 
 
-def _count(obj: str, names) -> Column:
+def count_field(obj: str, names) -> Column:
     return F.coalesce(try_cast(try_cast(_first(obj, names), "double"), "decimal(38,6)")
                        .cast("bigint"), F.lit(0).cast("bigint"))
 
 
-def _money(obj: str, names) -> Column:
+def money_field(obj: str, names) -> Column:
     return F.coalesce(try_cast(_first(obj, names), "double"), F.lit(0.0))
 
 
@@ -91,39 +91,39 @@ def record_bodies(fetches: DataFrame, kinds) -> DataFrame:
                                                "complete", "body")
 
 
-def _parse_object(body: Column) -> Column:
+def parse_object(body: Column) -> Column:
     """A JSON object as key -> member text; nested members stay JSON text."""
     return F.from_json(body, TEXT_MAP)
 
 
 def _items(obj: str) -> Column:
     """The ``Items`` array of a parsed object, each element as key -> member text."""
-    return F.from_json(_get(obj, "Items"), f"array<{TEXT_MAP}>")
+    return F.from_json(member(obj, "Items"), f"array<{TEXT_MAP}>")
 
 
 def tier_report(fetches: DataFrame) -> DataFrame:
     """Per day of record: one row per tier in the tiers report plus its totals row."""
     bodies = record_bodies(fetches, ["tiers"]).where(F.col("body").isNotNull())
-    parsed = bodies.select("business_date", _parse_object(F.col("body")).alias("j"))
+    parsed = bodies.select("business_date", parse_object(F.col("body")).alias("j"))
     items = parsed.select("business_date", F.explode(_items("j")).alias("i"))
     tier_rows = items.select(
         "business_date", F.lit("tier").alias("row_kind"),
-        F.coalesce(try_cast(try_cast(_get("i", "LenderTierId"), "double"), "int"), F.lit(0))
+        F.coalesce(try_cast(try_cast(member("i", "LenderTierId"), "double"), "int"), F.lit(0))
          .alias("lender_tier_id"),
-        _get("i", "LenderTierName").alias("name"),
-        *[_count("i", n).alias(c) for c, n in TIER_COUNTS],
-        _money("i", ("ConversionRate",)).alias("conversion_rate"),
-        _money("i", ("EarningPerLead",)).alias("earning_per_lead"),
-        _money("i", ("ExtraIncome",)).alias("extra_income"),
-        *[_money("i", n).alias(c) for c, n in TIER_MONEY])
+        member("i", "LenderTierName").alias("name"),
+        *[count_field("i", n).alias(c) for c, n in TIER_COUNTS],
+        money_field("i", ("ConversionRate",)).alias("conversion_rate"),
+        money_field("i", ("EarningPerLead",)).alias("earning_per_lead"),
+        money_field("i", ("ExtraIncome",)).alias("extra_income"),
+        *[money_field("i", n).alias(c) for c, n in TIER_MONEY])
     totals = parsed.where(F.col("j").isNotNull()).select(
         "business_date", F.lit("totals").alias("row_kind"),
         F.lit(None).cast("int").alias("lender_tier_id"), F.lit(None).cast("string").alias("name"),
-        *[_count("j", n).alias(c) for c, n in TIER_COUNTS],
-        _money("j", ("TotalConversionRate",)).alias("conversion_rate"),
+        *[count_field("j", n).alias(c) for c, n in TIER_COUNTS],
+        money_field("j", ("TotalConversionRate",)).alias("conversion_rate"),
         F.lit(None).cast("double").alias("earning_per_lead"),
-        _money("j", ("TotalExtraIncome",)).alias("extra_income"),
-        *[_money("j", n).alias(c) for c, n in TIER_MONEY])
+        money_field("j", ("TotalExtraIncome",)).alias("extra_income"),
+        *[money_field("j", n).alias(c) for c, n in TIER_MONEY])
     cols = ["business_date", "row_kind", "lender_tier_id", "name", "ignored", "processed", "sent",
             "accepted", "blacklist", "redirect", "conversion_rate", "earning_per_lead",
             "extra_income", "revenue", "commission", "profit", "blacklist_price"]
@@ -142,20 +142,20 @@ def affiliate_report(fetches: DataFrame) -> DataFrame:
         F.col("body").isNotNull())
     source = F.create_map(*[F.lit(x) for kv in AFFILIATE_REPORT_SOURCES.items() for x in kv])
     parsed = bodies.select("business_date", source[F.col("kind")].alias("source"),
-                           _parse_object(F.col("body")).alias("j"))
+                           parse_object(F.col("body")).alias("j"))
     items = parsed.select("business_date", "source", F.explode(_items("j")).alias("i"))
     measures = [c for c, _ in AFFILIATE_COUNTS + AFFILIATE_MONEY]
     rows = items.select(
         "business_date", "source", F.lit("affiliate").alias("row_kind"),
-        _get("i", "AffiliateName").alias("name"),
-        affiliate_id_from_name(_get("i", "AffiliateName")).alias("affiliate_id"),
-        *[_count("i", n).alias(c) for c, n in AFFILIATE_COUNTS],
-        *[_money("i", n).alias(c) for c, n in AFFILIATE_MONEY])
+        member("i", "AffiliateName").alias("name"),
+        affiliate_id_from_name(member("i", "AffiliateName")).alias("affiliate_id"),
+        *[count_field("i", n).alias(c) for c, n in AFFILIATE_COUNTS],
+        *[money_field("i", n).alias(c) for c, n in AFFILIATE_MONEY])
     totals = parsed.where(F.col("j").isNotNull()).select(
         "business_date", "source", F.lit("totals").alias("row_kind"),
         F.lit(None).cast("string").alias("name"), F.lit(None).cast("int").alias("affiliate_id"),
-        *[_count("j", n).alias(c) for c, n in AFFILIATE_COUNTS],
-        *[_money("j", n).alias(c) for c, n in AFFILIATE_MONEY])
+        *[count_field("j", n).alias(c) for c, n in AFFILIATE_COUNTS],
+        *[money_field("j", n).alias(c) for c, n in AFFILIATE_MONEY])
     cols = ["business_date", "source", "row_kind", "name", "affiliate_id"] + measures
     return rows.select(*cols).unionByName(totals.select(*cols))
 
