@@ -3,7 +3,8 @@
 A document is its set of word shingles. MinHash samples of the set are banded to
 find candidates. The samples are also folded into an odd sketch, a bitmap of
 parities: the fewer bits differ between two sketches, the more alike the sets are,
-which tells high similarities apart well. Candidates that pass are confirmed on
+which tells high similarities apart well. A second odd sketch of the whole set is
+sharper still where sets aren't large. Candidates that pass both are confirmed on
 the full sets.
 
 Texts with equal sets are one node from the start. Members of a band's bucket are
@@ -30,9 +31,12 @@ SHINGLE = 5
 SIMILARITY = 0.75
 # 32 bands of 4 samples miss a pair at the threshold 5 times in a million.
 SAMPLES, BANDS, ROWS = 256, 32, 4
-SKETCH_BITS = 512
-# Candidates whose estimate is this far below the threshold (4 deviations) are let go.
-MARGIN = 0.13
+SKETCH_BITS, WHOLE_BITS = 512, 1024
+# Sets of up to this many shingles are compared by the sketch of the whole set too.
+WHOLE_SIZE = 2000
+# Candidates whose estimates are this many deviations below the threshold are let go.
+DEVIATIONS = 4
+SAMPLED_DEVIATION = 0.0325
 BLOCK = 1000
 
 _SEEDS = mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -60,17 +64,45 @@ def minhashes(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def odd_sketch(samples: np.ndarray) -> np.ndarray:
-    """Bitmap in which a bit is 1 if an odd number of samples falls on it."""
-    bits = mixed(samples + np.arange(SAMPLES, dtype=np.uint64)) % np.uint64(SKETCH_BITS)
-    odd = np.bincount(bits.astype(np.int64), minlength=SKETCH_BITS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+def odd_sketch(values: np.ndarray, bits: int) -> bytes:
+    """Bitmap in which a bit is 1 if an odd number of values falls on it."""
+    odd = np.bincount((values % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
-def estimate(differing: np.ndarray) -> np.ndarray:
-    """Similarity of two sets from the number of bits in which their sketches differ."""
-    share = np.minimum(2 * differing / SKETCH_BITS, 0.999)
-    return 1 + SKETCH_BITS / (4 * SAMPLES) * np.log1p(-share)
+def sketches(shingles: np.ndarray, samples: np.ndarray) -> bytes:
+    """Odd sketch of the samples, each taken with its place, and then of the whole set."""
+    placed = mixed(samples + np.arange(SAMPLES, dtype=np.uint64))
+    return odd_sketch(placed, SKETCH_BITS) + odd_sketch(shingles, WHOLE_BITS)
+
+
+def differing_values(sketch: np.ndarray, others: np.ndarray, bits: int) -> np.ndarray:
+    """How many values two sets don't share, from the bits in which their sketches differ."""
+    odd = np.bitwise_count(others ^ sketch).sum(1, dtype=np.int64)
+    return -bits / 2 * np.log1p(-np.minimum(2 * odd / bits, 0.999))
+
+
+def whole_deviation(both: np.ndarray, similarity: float) -> np.ndarray:
+    """Deviation of the similarity that whole-set sketches give, for two sizes' sum."""
+    apart = both * (1 - similarity) / (1 + similarity)
+    fade = np.exp(-4 * apart / WHOLE_BITS)
+    odd = np.maximum(WHOLE_BITS / 4 * (1 - fade) - apart * fade, 1)
+    return 2 * both / (both + apart) ** 2 * np.sqrt(odd / fade)
+
+
+def likeness(sketch: np.ndarray, size: np.ndarray, others: np.ndarray, sizes: np.ndarray,
+             similarity: float) -> np.ndarray:
+    """Estimated similarity of one set (or a row of sets) to others; -1 if it is too low."""
+    cut, small, large = SKETCH_BITS // 64, np.minimum(size, sizes), np.maximum(size, sizes)
+    sampled = 1 - differing_values(sketch[..., :cut], others[:, :cut], SKETCH_BITS) / 2 / SAMPLES
+    both = (small + large).astype(float)
+    apart = differing_values(sketch[..., cut:], others[:, cut:], WHOLE_BITS)
+    whole = (both - apart) / (both + apart)
+    by_whole = large <= WHOLE_SIZE
+    good = (small >= similarity * large) & (
+        sampled >= similarity - DEVIATIONS * SAMPLED_DEVIATION) & (
+        ~by_whole | (whole >= similarity - DEVIATIONS * whole_deviation(both, similarity)))
+    return np.where(good, np.where(by_whole, whole, sampled), -1.0)
 
 
 def profile(rows: DataFrame, size: int) -> DataFrame:
@@ -90,7 +122,7 @@ def profile(rows: DataFrame, size: int) -> DataFrame:
                         np.arange(BANDS) * ROWS, np.arange(1, BANDS + 1) * ROWS)
                     out.append((len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(),
                                 (bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64),
-                                odd_sketch(least).tobytes()))
+                                sketches(s, least)))
                 else:
                     out.append((0, None, None, None))
             found = pd.DataFrame(out, columns=["n_shingles", "node", "bands", "sketch"])
@@ -101,13 +133,13 @@ def profile(rows: DataFrame, size: int) -> DataFrame:
               "sketch binary")
 
 
-def strongest_links(alike: np.ndarray, least: float) -> list[tuple[int, int]]:
-    """Links of a maximum spanning forest over similarities of at least ``least``."""
+def strongest_links(alike: np.ndarray) -> list[tuple[int, int]]:
+    """Links of a maximum spanning forest over the similarities that aren't -1."""
     best, source = np.full(len(alike), -1.0), np.zeros(len(alike), np.int64)
     open_, links = np.ones(len(alike), bool), []
     for _ in range(len(alike)):
         i = int(np.where(open_, best, -2.0).argmax())
-        if best[i] >= least:
+        if best[i] > -1:
             links.append((int(source[i]), i))
         open_[i] = False
         closer = open_ & (alike[i] > best)
@@ -115,7 +147,7 @@ def strongest_links(alike: np.ndarray, least: float) -> list[tuple[int, int]]:
     return links
 
 
-def compare_blocks(members: DataFrame, least: float, across: bool) -> DataFrame:
+def compare_blocks(members: DataFrame, similarity: float, across: bool) -> DataFrame:
     """Candidate pairs (a, b) within each block of each band's bucket.
 
     ``members`` has band, left and right (the two blocks compared), node, size,
@@ -124,17 +156,16 @@ def compare_blocks(members: DataFrame, least: float, across: bool) -> DataFrame:
     """
 
     def links(m: pd.DataFrame):
-        sketches = np.frombuffer(b"".join(m["sketch"]), np.uint64).reshape(len(m), -1)
-        sizes = m["size"].to_numpy().astype(float)
-        alike = np.empty((len(m), len(m)))
-        for i in range(len(m)):
-            alike[i] = estimate(np.bitwise_count(sketches ^ sketches[i]).sum(1, dtype=np.int64))
-        low, high = np.minimum.outer(sizes, sizes), np.maximum.outer(sizes, sizes)
-        alike[low < SIMILARITY * high] = -1.0
+        bits, sizes = unpacked(m), m["size"].to_numpy()
+        alike = np.stack([likeness(bits[i], sizes[i], bits, sizes, similarity)
+                          for i in range(len(m))])
         if not across:
-            return strongest_links(alike, least)
+            return strongest_links(alike)
         group = pd.factorize(m["group"])[0]
-        return zip(*np.nonzero(np.triu((alike >= least) & (group[:, None] != group), 1)))
+        return zip(*np.nonzero(np.triu((alike > -1) & (group[:, None] != group), 1)))
+
+    def unpacked(m: pd.DataFrame) -> np.ndarray:
+        return np.frombuffer(b"".join(m["sketch"]), np.uint64).reshape(len(m), -1)
 
     def each(batches):
         rest = None
@@ -155,12 +186,8 @@ def compare_blocks(members: DataFrame, least: float, across: bool) -> DataFrame:
         pairs = []
         two = bounds[:-1][size == 2]  # most buckets have two members
         if len(two):
-            sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
-            sizes, group = rows["size"].to_numpy(), rows["group"].to_numpy()
-            alike = estimate(np.bitwise_count(sketches[two] ^ sketches[two + 1]).sum(
-                1, dtype=np.int64))
-            a, b = sizes[two], sizes[two + 1]
-            good = (alike >= least) & (np.minimum(a, b) >= SIMILARITY * np.maximum(a, b))
+            bits, sizes, group = unpacked(rows), rows["size"].to_numpy(), rows["group"].to_numpy()
+            good = likeness(bits[two], sizes[two], bits[two + 1], sizes[two + 1], similarity) > -1
             if across:
                 good &= group[two] != group[two + 1]
             pairs += [(node[i], node[i + 1]) for i in two[good]]
@@ -233,9 +260,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY,
                     .where("members > 1"), "buckets")
     shared = banded.join(counts.select("band"), "band")
     members = stored(shared.join(nodes.select("node", "size", "sketch"), "node"), "members")
-    least = similarity - MARGIN
     first = stored(compare_blocks(in_blocks(members.withColumn("group", F.col("node")), counts),
-                                  least, across=False), "strongest")
+                                  similarity, across=False), "strongest")
     ends = members.select("node").distinct()
     named = nodes.join(ends, "node").select("node", "least.row")
     texts = stored(named.join(rows.select("row", "text"), "row").groupBy("node").agg(
@@ -247,7 +273,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY,
     open_ = counts.join(grouped.groupBy("band").agg(
         F.min("group").alias("low"), F.max("group").alias("high"))
         .where("low <> high").select("band"), "band")
-    rest = compare_blocks(in_blocks(grouped, open_), least, across=True)
+    rest = compare_blocks(in_blocks(grouped, open_), similarity, across=True)
     more = stored(confirm(rest.join(first, ["a", "b"], "left_anti"), texts, similarity, size),
                   "more_links")
     if not more.isEmpty():
