@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm.common import (SPACES, ascii_lower, bind, documents, identify, with_row_names)
+from leadlens.llm.common import (SPACES, ascii_lower, bind, documents, identify, stored,
+                                 with_row_names)
 
 MIN_LENGTH = 40
 MIN_DOCUMENTS = 5
@@ -36,7 +37,8 @@ def keep_bitmaps(rows: DataFrame, min_length: int = MIN_LENGTH,
     line 64 w + b stays. Words that aren't listed keep all their lines.
 
     Counts per line are summed before they are shuffled, so a line in a third of
-    all documents costs each task one row.
+    all documents costs each task one row. They are stored before the lines are
+    joined to them, which lets Spark split the join of such a line.
     """
     key = ascii_lower(F.trim("line", F.lit(SPACES)))
     lines = (
@@ -50,11 +52,11 @@ def keep_bitmaps(rows: DataFrame, min_length: int = MIN_LENGTH,
     ranged = lines.repartitionByRange("line_a", "line_b", "doc_id").sortWithinPartitions(
         "line_a", "line_b", "doc_id", "position")
     firsts = ranged.groupBy("line_a", "line_b", "doc_id").agg(F.lit(1).alias("one"))
-    common = (
+    common = stored(
         firsts.groupBy("line_a", "line_b")
         .agg(F.sum("one").alias("holders"), F.max("doc_id").alias("keeper"))
         .where(F.col("holders") >= min_documents)
-        .select("line_a", "line_b", "keeper"))
+        .select("line_a", "line_b", "keeper"), "common_lines")
     dropped = (lines.join(common, ["line_a", "line_b"])
                .where(~F.col("doc_id").eqNullSafe(F.col("keeper"))))
     bit = F.expr("shiftleft(1L, position % 64)")
