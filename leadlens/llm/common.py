@@ -39,28 +39,28 @@ def bind(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def identify(docs: DataFrame) -> DataFrame:
-    """doc_id and text with a pair of hashes that names the row.
+def row_names() -> list[Column]:
+    """A pair of hashes of doc_id and text that names a row.
 
-    Rows that repeat both doc_id and text get the same name, and so share every
-    decision; nulls are named like any other value.
+    Rows that repeat both get the same name, and so share every decision; nulls
+    are named like any other value.
     """
-    return docs.select(
-        "doc_id", "text",
-        F.xxhash64("doc_id", "text").alias("row_a"),
-        F.xxhash64(F.lit(1), "text", "doc_id").alias("row_b"))
+    return [F.xxhash64("doc_id", "text").alias("row_a"),
+            F.xxhash64(F.lit(1), "text", "doc_id").alias("row_b")]
+
+
+def identify(docs: DataFrame) -> DataFrame:
+    """doc_id, text and the row's name."""
+    return docs.select("doc_id", "text", *row_names())
 
 
 def with_row_names(docs: DataFrame) -> DataFrame:
-    """All columns packed in ``record``, beside the names that ``identify`` gives.
+    """All columns packed in ``record``, beside the row's name.
 
     Packing keeps the caller's columns apart from the operator's, whatever they
     are called.
     """
-    return docs.select(
-        F.struct("*").alias("record"),
-        F.xxhash64("doc_id", "text").alias("row_a"),
-        F.xxhash64(F.lit(1), "text", "doc_id").alias("row_b"))
+    return docs.select(F.struct("*").alias("record"), *row_names())
 
 
 def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.llm.common import (PLAIN_WORD, ascii_lower, bind, broadcast_if_small, checkpointed,
-                                 count_words, documents, identify, with_row_names)
+                                 count_words, documents, identify, row_names)
 from leadlens.sources.tables import read_table
 
 WINDOW = 13
@@ -96,9 +96,12 @@ def shared_windows(rows: DataFrame, benchmark: DataFrame, window: int = WINDOW)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
-                       share: int = 20) -> DataFrame:
+                       share: int = 20, carry: tuple[str, ...] = ("*",)) -> DataFrame:
     """record, n_words, n_hit, spans, item_ids and contaminated for every document.
 
+    ``record`` holds the document's columns named in ``carry``. Leaving out the
+    text saves shuffling it.
+
     A document word is hit if it lies in a shared window, and a document is
     contaminated if at least one word in ``share`` is hit. Texts without words,
     nulls included, have none. Items without item_id count in the hits but not
@@ -109,8 +112,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     covered = F.size(F.array_distinct(F.flatten(F.transform(
         "spans", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1)))))
     return (
-        with_row_names(docs)
-        .withColumn("n_words", count_words(F.col("record.text"), PLAIN_WORD))
+        docs.select(F.struct(*carry).alias("record"), *row_names(),
+                    count_words(F.col("text"), PLAIN_WORD).alias("n_words"))
         .join(found.withColumn("covered", covered), ["row_a", "row_b"], "left")
         .withColumn("n_hit", F.coalesce("covered", F.lit(0)).cast("long"))
         .select("record", "n_words", "n_hit", "spans",
@@ -122,7 +125,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 def contaminated_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """Per document, the words and items it shares with the benchmark."""
     docs = documents(spark, root).select("doc_id", "text")
-    found = find_contamination(docs, read_table(spark, root, "benchmark"))
+    found = find_contamination(docs, read_table(spark, root, "benchmark"), carry=("doc_id",))
     return found.select(
         "record.doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
