@@ -79,26 +79,41 @@ class LanguageModel:
                              "ambiguous": score < 0.6})
 
 
+def ridge(shares: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Ridge regression of all bits at once, solved by conjugate gradients."""
+    alike = shares @ shares.T
+    dual, rest = np.zeros_like(bits), bits.copy()
+    way, size = rest.copy(), (rest**2).sum(0)
+    for _ in range(500):
+        if size.max() < 1e-10 * len(bits):
+            break
+        turned = alike @ way + RIDGE * way
+        step = size / np.maximum((way * turned).sum(0), 1e-300)
+        dual += step * way
+        rest -= step * turned
+        size, before = (rest**2).sum(0), size
+        way = rest + size / np.maximum(before, 1e-300) * way
+    return shares.T @ dual
+
+
 def fit(shares: np.ndarray, langs: np.ndarray) -> LanguageModel | None:
-    """Ridge classifiers for all bits at once.
+    """Binary classifiers for all bits, and how far each can be trusted.
 
     A bit's weight for a language is the share of its documents that the bit
-    gets right when they are left out of the fit, which ridge regression gives
-    in closed form.
+    gets right in a fifth of the sample, when it is fitted on the rest. One
+    right and one wrong document are added to each count.
     """
     languages = sorted(set(langs))
     if not languages:
         return None
     codes = codewords(len(languages))
     which = np.searchsorted(languages, langs)
-    bits = codes[which]
-    inverse = np.linalg.inv(shares @ shares.T + RIDGE * np.eye(len(shares)))
-    dual = inverse @ bits
-    left_out = bits - dual / np.diag(inverse)[:, None]
-    right = (left_out * bits > 0).astype(float)
-    reliability = np.stack([right[which == i].mean(0) for i in range(len(languages))]) + 1e-3
+    bits, tested = codes[which], np.arange(len(langs)) % 5 == 0
+    right = shares[tested] @ ridge(shares[~tested], bits[~tested]) * bits[tested] > 0
+    reliability = np.stack([(right[which[tested] == i].sum(0) + 1) / (
+        (which[tested] == i).sum() + 2) for i in range(len(languages))])
     reliability /= reliability.sum(1, keepdims=True)
-    return LanguageModel(languages, codes, reliability, shares.T @ dual)
+    return LanguageModel(languages, codes, reliability, ridge(shares, bits))
 
 
 def train(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel | None:
