@@ -23,8 +23,8 @@ STAGE_SEED = (
     (2, "Landed", 20, True),
     (3, "AcceptedTC", 30, True),
     (4, "RequireBankStatement", 40, True),
-    (5, "CredfinLanded", 50, True),
-    (6, "ProvisoLanded", 50, True),
+    (5, "BankLinkLanded", 50, True),
+    (6, "BankUploadLanded", 50, True),
     (7, "BankStatementExtracted", 60, True),
     (8, "BeginSell", 70, True),
     (9, "SellCompleted", 80, True),

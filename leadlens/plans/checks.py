@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from leadlens.constants import DAILY_KINDS
 from leadlens.functions.time import as_date, as_datetime, ts_ntz
-from leadlens.plans.norms import period_norm_days, period_vs_norm
+from leadlens.plans.norms import (PERIOD_END, PERIOD_START, collected_days, period_norm_days,
+                                  period_vs_norm)
 from leadlens.plans.pings import clean_pings, hourly_filtered, hourly_leads, hourly_sales, pings_by_tier
 from leadlens.plans.reports import calendar
 from leadlens.plans.warehouse import stage_fact, stage_seed
@@ -117,7 +118,8 @@ def data_check(fetches: DataFrame, pings: DataFrame, start="2026-08-03", end="20
         F.sum("sent").cast("double").alias("i_sent"))
     sold = (clean_pings(pings).where(F.col("status_id") == 1).groupBy("business_date")
             .agg(F.count("*").cast("double").alias("p_sold")))
-    record = report_of_record(fetches.where(F.col("kind") == "tiers")).select(
+    with_body = fetches.where((F.col("kind") == "tiers") & F.col("body").isNotNull())
+    record = report_of_record(with_body).select(
         "business_date", F.col("fetch_id").alias("record_id"))
     complete = tier_fetch_totals(fetches).where(F.col("complete"))
     order = Window.partitionBy("business_date").orderBy("fetched_at", "fetch_id")
@@ -218,7 +220,8 @@ def day_figures(fetches: DataFrame, pings: DataFrame, affiliates: DataFrame,
               .select(F.lit("pings").alias("view"), "figure", "value"))
     norms = period_norm_days(fetches)
     period = (period_vs_norm(hourly_leads(pings), hourly_sales(pings), hourly_filtered(pings),
-                             norms, affiliates)
+                             norms, affiliates,
+                             days=collected_days(fetches, PERIOD_START, PERIOD_END))
               .where((F.col("level") == "total") & (F.col("business_date") == F.lit(d)))
               .select(F.lit("period").alias("view"), F.col("measure").alias("figure"),
                       F.col("actual").alias("value")))

@@ -16,7 +16,6 @@ from leadlens.functions.bands import (CATEGORICAL_METRICS, ENTITY_CATEGORICALS,
                                       NUMERIC_METRICS, UNKNOWN, band_by_metric, metric_fields)
 from leadlens.functions.cast import try_cast
 from leadlens.functions.stats import assess_rate, assess_shift, ratio
-from leadlens.operators.partitioning import spread
 from leadlens.operators.topk import top_k
 from leadlens.plans.pings import in_window, not_test_lender, pings_by_pair
 from leadlens.plans.reports import not_test_affiliate
@@ -94,7 +93,7 @@ def result_text(rec: Column) -> Column:
 
 def band_metrics(rows: DataFrame) -> DataFrame:
     """Per (quality_id, numeric metric present): band and band order."""
-    parsed = spread(rows).select("quality_id", _record().alias("rec"))
+    parsed = rows.select("quality_id", _record().alias("rec"))
     e = (parsed.select("quality_id", F.explode(F.array(*_raw_entries(F.col("rec"), ()))).alias("e"))
                .select("quality_id", "e.*").where("present"))
     return _banded(e, ["quality_id"]).select("quality_id", "metric", "band", "band_order")
@@ -109,6 +108,12 @@ def _entries(rows: DataFrame, keys, categoricals) -> DataFrame:
     return _banded(raw, [*keys, "result"])
 
 
+def _distinct_counts(df: DataFrame, keys, value: Column, name: str) -> DataFrame:
+    """Distinct values per key, counted in two steps so that no task holds a key's values."""
+    return df.select(*keys, value.alias("_value")).distinct().groupBy(*keys).agg(
+        F.count("*").alias(name))
+
+
 def quality_histogram(rows: DataFrame) -> DataFrame:
     """Daily whole-population histogram per (metric, band, result), with free-text guards.
 
@@ -117,18 +122,17 @@ def quality_histogram(rows: DataFrame) -> DataFrame:
     categorical values per day with absent and null as one) are then read off
     that small aggregate before absent entries are dropped.
     """
-    scoped = spread(rows).where(F.col("scope") == "all")
+    scoped = rows.where(F.col("scope") == "all")
     entries = _entries(scoped, ["business_date"], CATEGORICAL_METRICS)
     counted = entries.groupBy("business_date", "metric", "present", "band", "result").agg(
         F.min("band_order").alias("band_order"), F.count("*").alias("n"))
-    day = Window.partitionBy("business_date")
-    day_metric = Window.partitionBy("business_date", "metric")
     value = F.when(F.col("present") & (F.col("band") != UNKNOWN), F.col("band")).otherwise(
         F.lit("\u0000missing"))
-    capped = (counted
-              .withColumn("_results", F.size(F.collect_set("result").over(day)))
-              .withColumn("_values", F.size(F.collect_set(value).over(day_metric)))
-              .where(F.col("present")))
+    capped = (counted.where(F.col("present"))
+              .join(_distinct_counts(counted, ["business_date"], F.col("result"), "_results"),
+                    "business_date")
+              .join(_distinct_counts(counted, ["business_date", "metric"], value, "_values"),
+                    ["business_date", "metric"]))
     categorical = F.col("metric").isin(*CATEGORICAL_METRICS)
     labelled = capped.select(
         "business_date", "metric",
@@ -154,7 +158,7 @@ def entity_days(fetches: DataFrame) -> DataFrame:
 
 def quality_by_entity(rows: DataFrame, fetches: DataFrame) -> DataFrame:
     """Daily histograms per affiliate and per lender tier; two categoricals capped per entity-day."""
-    scoped = spread(rows).where(F.col("scope").isin("affiliate", "tier")).select(
+    scoped = rows.where(F.col("scope").isin("affiliate", "tier")).select(
         F.col("scope").alias("entity_kind"),
         F.when(F.col("scope") == "affiliate", F.col("affiliate_id"))
          .otherwise(F.col("lender_tier_id")).alias("entity_id"),
@@ -167,8 +171,8 @@ def quality_by_entity(rows: DataFrame, fetches: DataFrame) -> DataFrame:
                      .agg(F.min("band_order").alias("band_order"), F.count("*").alias("n")))
     # Distinct values per (entity, day, metric) read off the aggregate; the cap only
     # applies to the two categoricals.
-    values = F.size(F.collect_set("band").over(Window.partitionBy(*keys, "metric")))
-    capped = counts.withColumn("_v", values).where(
+    values = _distinct_counts(counts, [*keys, "metric"], F.col("band"), "_v")
+    capped = counts.join(values, [*keys, "metric"]).where(
         ~(F.col("metric").isin(*ENTITY_CATEGORICALS) & (F.col("_v") > CATEGORY_CAP)))
     return (capped.where(F.col("result") != NOT_PROCESSED)
                   .select(*keys, "metric", "band", "result", "band_order", "n"))

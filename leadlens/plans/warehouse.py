@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leadlens.functions.cast import try_cast
 from leadlens.constants import PERSONAL_COLUMNS, STAGE_SEED, TEST_AFFILIATES, TEST_LENDERS
 from leadlens.functions.time import as_date, date_key, elapsed_seconds, local_time, ts_ntz
 from leadlens.operators.dedupe import earliest_per_key
@@ -207,7 +208,7 @@ def stage_funnel(facts: DataFrame) -> DataFrame:
     pct = F.round(F.col("applications") * F.lit(100).cast("decimal(10,0)")
                   / F.col("stage1_applications"), 2)
     return (agg.withColumn("stage1_applications", stage1)
-               .withColumn("pct_of_stage1", pct.cast("decimal(6,2)"))
+               .withColumn("pct_of_stage1", try_cast(pct, "decimal(6,2)"))
                .select("stage_date_key", "affiliate_id", "stage_id", "stage_label",
                        "funnel_order", "applications", "events", "stage1_applications",
                        "pct_of_stage1"))
@@ -242,7 +243,7 @@ def daily_performance(app_fact: DataFrame, accepts: DataFrame, dates: DataFrame,
     return (agg.join(names, "affiliate_id", "left")
                .select("created_date_key", "affiliate_id", "local_date", "fiscal_year",
                        "affiliate_name", "is_internal", "applications", "distinct_leads", "sold",
-                       "accept_events", pct.cast("decimal(6,2)").alias("sold_pct"),
+                       "accept_events", try_cast(pct, "decimal(6,2)").alias("sold_pct"),
                        F.col("avg_loan").cast("decimal(18,4)").alias("avg_loan"),
                        F.col("avg_income").cast("decimal(18,4)").alias("avg_income")))
 
@@ -283,7 +284,8 @@ def validate_model(spark: SparkSession, staging: dict[str, DataFrame], model: di
                  fact_rows=F.count("*"),
                  s8=F.count_if(F.col("stage_id") == 8), s9=F.count_if(F.col("stage_id") == 9),
                  s3=F.count_if(F.col("stage_id") == 3), s4=F.count_if(F.col("stage_id") == 4),
-                 unknown=F.count_if(F.col("stage_label").isNull()),
+                 unknown=F.countDistinct(F.when(F.col("stage_label").isNull(),
+                                                F.col("stage_id"))),
                  retired=F.count_if(F.col("stage_id").isin(11, 14, 15, 16, 17)
                                     & F.coalesce(F.col("in_funnel"), F.lit(False)))),
         _metrics(stages, staged_ids=F.countDistinct("id")),
@@ -531,8 +533,8 @@ WITH d AS (
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY loaded_utc) = 1
 ), seed(stage_id, stage_label, funnel_order, in_funnel) AS (VALUES
   (1, 'Received', 10, true), (2, 'Landed', 20, true), (3, 'AcceptedTC', 30, true),
-  (4, 'RequireBankStatement', 40, true), (5, 'CredfinLanded', 50, true),
-  (6, 'ProvisoLanded', 50, true), (7, 'BankStatementExtracted', 60, true),
+  (4, 'RequireBankStatement', 40, true), (5, 'BankLinkLanded', 50, true),
+  (6, 'BankUploadLanded', 50, true), (7, 'BankStatementExtracted', 60, true),
   (8, 'BeginSell', 70, true), (9, 'SellCompleted', 80, true), (10, 'Offer', 90, true),
   (11, 'OfferAccepted', 100, false), (12, 'Interstitial', 85, true), (13, 'Decline', 90, true),
   (14, 'DuplicateBankstatement', NULL, false), (15, 'RefreshBankStatement', NULL, false),

@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 
 from leadlens.constants import AFFILIATE_REPORT_SOURCES
 from leadlens.functions.cast import try_cast
-from leadlens.operators.partitioning import spread
 from leadlens.sources.tables import Tables
 
 # Tier report fields: output column -> JSON field names, first non-null wins.
@@ -84,8 +83,8 @@ def report_of_record(fetches: DataFrame) -> DataFrame:
 
 
 def record_bodies(fetches: DataFrame, kinds) -> DataFrame:
-    """Bodies of the reports of record of the given kinds."""
-    wanted = spread(fetches).where(F.col("kind").isin(*kinds))
+    """Bodies of the reports of record of the given kinds, chosen among fetches with a body."""
+    wanted = fetches.where(F.col("kind").isin(*kinds) & F.col("body").isNotNull())
     rec = report_of_record(wanted).select("fetch_id", F.col("complete").alias("record_complete"))
     return wanted.join(rec, "fetch_id").select("business_date", "kind", "fetch_id", "fetched_at",
                                                "complete", "body")

@@ -38,6 +38,8 @@ def refresh_batch(batch: DataFrame, epoch_id: int, store: str, today=TODAY) -> N
                  .where(F.col("complete")).collect()}
         # Live never replaces final: a day already final is only rewritten as final.
         days = [d for d in days if not (d in final and d >= t)]
+        if not days:
+            return
     lo, hi = min(days), max(days) + dt.timedelta(days=1)
     pings = stored_rows(spark, f"{store}/pings").where(
         (F.col("date_created") >= F.lit(lo).cast("timestamp_ntz"))

@@ -1,101 +1,53 @@
-"""Portal logs as streams: sessions closed after 15 quiet minutes, and lockout alerts."""
+"""Portal logs as streams: sessions split by 15 quiet minutes, and lockout alerts."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from leadlens.operators.sessions import MICROS, trailing_counts
-from leadlens.plans.portal import BURST_FAILURES, BURST_WINDOW_SECONDS, SESSION_GAP_SECONDS
+from leadlens.plans.portal import (BURST_FAILURES, BURST_WINDOW_SECONDS, SESSION_GAP_SECONDS,
+                                   sessionize)
 from leadlens.sources.store import exists, read_keys, replace_keys
 from leadlens.sources.tables import read_table
 from leadlens.streaming.common import append_new, read_stream, run_stream, stored_rows, table_glob
 
 SESSION_OUT = ("username string, session_no int, started timestamp_ntz, last timestamp_ntz, "
-               "views bigint, pages array<string>, closed boolean")
-SESSION_STATE = ("session_no int, started_us bigint, last_us bigint, views bigint, "
-                 "pages string, open boolean")
+               "views bigint, pages array<string>")
 ALERTS_SCHEMA = "sign_in_id bigint, ip string, at timestamp_ntz, trailing bigint"
 
 
-def _row(user, st) -> dict:
-    return {"username": user, "session_no": int(st["session_no"]),
-            "started": pd.Timestamp(int(st["started_us"]) * 1000),
-            "last": pd.Timestamp(int(st["last_us"]) * 1000), "views": int(st["views"]),
-            "pages": list(st["pages"]), "closed": bool(st.get("closed", False))}
-
-
-def session_updates(gap_seconds: int = SESSION_GAP_SECONDS):
-    """The per-user state function: extend or close the open session with each view."""
-    gap = gap_seconds * MICROS
-
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user = key[0]
-        if state.exists:
-            s = state.get
-            st = {"session_no": s[0], "started_us": s[1], "last_us": s[2], "views": s[3],
-                  "pages": json.loads(s[4]), "open": s[5]}
-        else:
-            st = {"session_no": 0, "started_us": 0, "last_us": 0, "views": 0, "pages": [],
-                  "open": False}
-        out = []
-        if state.hasTimedOut:
-            if st["open"]:
-                out.append(_row(user, {**st, "closed": True}))
-            st["open"] = False
-        else:
-            views = pd.concat(list(batches), ignore_index=True).sort_values(["at", "activity_id"])
-            stamps = (views["at"].astype("datetime64[us]").astype("int64")).tolist()
-            for t, path in zip(stamps, views["path"].tolist()):
-                if st["open"] and t - st["last_us"] > gap:
-                    out.append(_row(user, {**st, "closed": True}))
-                    st["open"] = False
-                if not st["open"]:
-                    st.update(session_no=st["session_no"] + 1, started_us=t, last_us=t, views=0,
-                              pages=[], open=True)
-                st["last_us"] = max(st["last_us"], t)
-                st["views"] += 1
-                if path not in st["pages"]:
-                    st["pages"].append(path)
-            if st["open"]:
-                out.append(_row(user, {**st, "closed": False}))
-                state.setTimeoutTimestamp(st["last_us"] // 1000 + gap_seconds * 1000 + 1)
-        state.update((st["session_no"], st["started_us"], st["last_us"], st["views"],
-                      json.dumps(st["pages"]), st["open"]))
-        yield pd.DataFrame(out, columns=["username", "session_no", "started", "last", "views",
-                                         "pages", "closed"])
-
-    return update
+def sessions_batch(batch: DataFrame, epoch_id: int, store: str,
+                   gap_seconds: int = SESSION_GAP_SECONDS) -> None:
+    """Store new page views, then work out the sessions of every user they belong to.
+
+    A late view may join or split sessions that were stored before, so a user's
+    sessions are always made from all stored views and replaced together.
+    """
+    spark = batch.sparkSession
+    views = batch.select("activity_id", "at", "username", "path")
+    new = append_new(views, f"{store}/views", "activity_id", epoch_id)
+    users = new.select("username").distinct()
+    known = stored_rows(spark, f"{store}/views").drop("epoch")
+    sessions = sessionize(known.join(users, "username", "left_semi"), gap_seconds)
+    replace_keys(sessions, f"{store}/sessions", ["username"], users)
 
 
 def stream_sessions(spark: SparkSession, source: str, schema, store: str,
                     gap_seconds: int = SESSION_GAP_SECONDS, available_now: bool = True,
                     max_files: int | None = None):
-    """Sessionize a page-view stream; sessions are upserted into ``store`` as they change."""
-    views = (read_stream(spark, source, schema, max_files)
-             .select("activity_id", "at", "username", "path",
-                     F.col("at").cast("timestamp").alias("event_time"))
-             .withWatermark("event_time", f"{gap_seconds} seconds"))
-    sessions = views.groupBy("username").applyInPandasWithState(
-        session_updates(gap_seconds), SESSION_OUT, SESSION_STATE, "update",
-        GroupStateTimeout.EventTimeTimeout)
-
+    """Sessionize a page-view stream; views may arrive in any order, however late."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        replace_keys(batch, f"{store}/sessions", ["username", "session_no"], batch)
+        sessions_batch(batch, epoch_id, store, gap_seconds)
 
-    return run_stream(sessions, handle, f"{store}/_checkpoint", available_now,
-                      output_mode="update")
+    stream = read_stream(spark, source, schema, max_files)
+    return run_stream(stream, handle, f"{store}/_checkpoint", available_now)
 
 
 def stored_sessions(spark: SparkSession, store: str) -> DataFrame:
     if not exists(spark, f"{store}/sessions"):
-        return spark.createDataFrame([], SESSION_OUT).drop("closed")
-    return read_keys(spark, f"{store}/sessions", ["username", "session_no"]).select(
+        return spark.createDataFrame([], SESSION_OUT)
+    return read_keys(spark, f"{store}/sessions", ["username"]).select(
         "username", "session_no", "started", "last", "views", "pages")
 
 

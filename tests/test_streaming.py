@@ -90,3 +90,16 @@ def test_portal_streams_equal_batch(spark, sf, tmp_out):
     store = f"{tmp_out}/alerts"
     sportal.stream_failure_alerts(spark, f"{landing}/*/*.parquet", sign.schema, store, max_files=1)
     _same(sportal.stored_alerts(spark, store), portal.failure_alerts(sign))
+
+
+def test_late_views_join_their_sessions(spark, odd, tmp_out):
+    """Files land in reverse time order, with a restart half way."""
+    views = spark.read.parquet(f"{odd}/portal_activity.parquet").where("username is not null")
+    views = views.dropDuplicates(["activity_id"])
+    landing, store = _landing(tmp_out, "late"), f"{tmp_out}/late_sessions"
+    for parts in ([1, 2], [3, 4]):
+        land_in_files(views, [F.desc("at"), "activity_id"], landing, 4, which=parts)
+        sportal.stream_sessions(spark, f"{landing}/*/*.parquet", views.schema, store, max_files=1)
+    landed = spark.read.parquet(f"{landing}/*")
+    got, want = sportal.stored_sessions(spark, store), portal.sessionize(landed)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
