@@ -14,7 +14,7 @@ from leadlens.plans.norms import (PERIOD_END, PERIOD_START, collected_days, peri
 from leadlens.plans.pings import clean_pings, hourly_filtered, hourly_leads, hourly_sales, pings_by_tier
 from leadlens.plans.reports import calendar
 from leadlens.plans.warehouse import stage_fact, stage_seed
-from leadlens.sources.reports import (affiliate_report, money_field, parse_object,
+from leadlens.sources.reports import (affiliate_report, count_field, money_field, parse_object,
                                       report_of_record, tier_report)
 from leadlens.sources.tables import Tables
 
@@ -163,6 +163,53 @@ def data_check(fetches: DataFrame, pings: DataFrame, start="2026-08-03", end="20
     return checks.unionByName(overall)
 
 
+def range_additivity(ranges: DataFrame, daily_totals: DataFrame, lo: float = 0.97,
+                     hi: float = 1.03) -> DataFrame:
+    """Per range report and figure: the single days' sum against the report of the whole span.
+
+    ``daily_totals`` has one row per business day. A span with a day missing is
+    incomplete; otherwise it matches if there is a ratio and all lie in [lo, hi].
+    """
+    names = {"sent": "TotalSent", "accepted": "TotalAccepted", "revenue": "TotalRevenue"}
+    spans = (ranges.where("status = 'ok' and body is not null").dropDuplicates(["range_fetch_id"])
+             .select("range_fetch_id", "start_date", "end_date",
+                     parse_object(F.col("body")).alias("j"))
+             .select("range_fetch_id", "start_date", "end_date",
+                     count_field("j", (names["sent"],)).cast("double").alias("r_sent"),
+                     count_field("j", (names["accepted"],)).cast("double").alias("r_accepted"),
+                     money_field("j", (names["revenue"],)).alias("r_revenue")))
+    days = F.when(F.col("start_date") <= F.col("end_date"),
+                  F.sequence("start_date", "end_date", F.expr("interval 1 day")))
+    keys = [*spans.columns]
+    found = (spans.select("*", F.explode_outer(days).alias("business_date"))
+             .join(daily_totals.select("business_date", F.lit(1).alias("_found"), *names),
+                   "business_date", "left")
+             .groupBy(*keys).agg(
+                 F.count_if(F.col("business_date").isNotNull() & F.col("_found").isNull())
+                  .alias("missing_days"),
+                 *[F.coalesce(F.sum(c), F.lit(0)).cast("double").alias(f"d_{c}") for c in names]))
+    ratios = F.array(*[F.when(F.col(f"r_{c}") != 0, F.col(f"d_{c}") / F.col(f"r_{c}"))
+                       for c in names])
+    known = F.filter(ratios, lambda r: r.isNotNull())
+    verdict = (F.when(F.col("missing_days") > 0, "incomplete")
+                .when((F.size(known) > 0) & F.forall(known, lambda r: r.between(lo, hi)), "match")
+                .otherwise("mismatch"))
+    figures = F.explode(F.array(*[F.struct(
+        F.lit(c).alias("figure"), F.col(f"r_{c}").alias("range_value"),
+        F.col(f"d_{c}").alias("daily_value"), F.get(ratios, i).alias("ratio"))
+        for i, c in enumerate(names)]))
+    return found.select("range_fetch_id", "start_date", "end_date", "missing_days",
+                        verdict.alias("verdict"), figures.alias("f")).select(
+        "range_fetch_id", "f.figure", "start_date", "end_date", "missing_days", "f.range_value",
+        "f.daily_value", "f.ratio", "verdict")
+
+
+def range_additivity_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    totals = tier_report(t.report_fetches).where("row_kind = 'totals'")
+    return range_additivity(t.range_fetches, totals)
+
+
 def window_additivity(daily_totals: DataFrame, span_totals: DataFrame, start, end,
                       lo: float = 0.97, hi: float = 1.03) -> DataFrame:
     """Sum of single-day figures divided by the figure reported for the whole span.

@@ -30,6 +30,16 @@ def clean_pings(pings: DataFrame) -> DataFrame:
                        F.hour("date_created").alias("hour"))
 
 
+def recent_pings(pings: DataFrame, as_of=AS_OF, days: int = DAYS) -> DataFrame:
+    """Pings of the business days on or after ``as_of - days``.
+
+    Repeats are whole copies, so the cut may come before they are collapsed; there it
+    reaches the scan.
+    """
+    first = as_date(as_of) - dt.timedelta(days=days)
+    return pings.where(F.col("date_created") >= F.lit(first).cast("timestamp_ntz"))
+
+
 def _zero(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(0)).alias(name)
 
@@ -216,17 +226,17 @@ def hourly_filtered_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ping_reach_job(spark: SparkSession, root: str) -> DataFrame:
-    p = Tables(spark, root).pings
+    p = recent_pings(Tables(spark, root).pings)
     return ping_reach(pings_by_tier(p), ping_day_totals(p))
 
 
 def status_mix_job(spark: SparkSession, root: str) -> DataFrame:
-    return status_mix(pings_by_tier(Tables(spark, root).pings))
+    return status_mix(pings_by_tier(recent_pings(Tables(spark, root).pings)))
 
 
 def acceptance_league_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return acceptance_league(pings_by_tier(t.pings), t.lender_tiers)
+    return acceptance_league(pings_by_tier(recent_pings(t.pings)), t.lender_tiers)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

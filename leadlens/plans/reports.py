@@ -86,6 +86,20 @@ def lender_rollup(rows: DataFrame, tiers: DataFrame, as_of=AS_OF, days: int = DA
                                       "commission", "profit")])
 
 
+def lender_tier_totals(rows: DataFrame, tiers: DataFrame, as_of=AS_OF,
+                       days: int = DAYS) -> DataFrame:
+    """Each lender's tiers over the window with list price; tiers without offers left out."""
+    r = resolved_lender(in_window(rows, as_of, days), tiers).where(
+        ~F.col("lender_id").isin(*TEST_LENDERS))
+    sums = ("processed", "sent", "accepted", "redirect", "revenue", "commission", "profit")
+    per = (r.groupBy("lender_id", "lender_tier_id")
+            .agg(F.max("name").alias("tier_name"), *[F.sum(c).alias(c) for c in sums])
+            .where(F.col("processed") > 0))
+    prices = tiers.groupBy(F.col("id").alias("lender_tier_id")).agg(F.max("price").alias("price"))
+    return per.join(prices, "lender_tier_id", "left").select(
+        "lender_id", "lender_tier_id", "tier_name", "price", *sums)
+
+
 def report_to_stages(rows: DataFrame, as_of=AS_OF, days: int = DAYS,
                      source: str = "external") -> DataFrame:
     """Affiliate report funnel columns as stage rows (stages 1, 3, 7, 8, 10, 13)."""
@@ -151,6 +165,11 @@ def lender_rollup_job(spark: SparkSession, root: str) -> DataFrame:
     return lender_rollup(tier_rows(t.report_fetches), t.lender_tiers)
 
 
+def lender_tier_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return lender_tier_totals(tier_rows(t.report_fetches), t.lender_tiers)
+
+
 def report_to_stages_job(spark: SparkSession, root: str) -> DataFrame:
     return report_to_stages(affiliate_rows(Tables(spark, root).report_fetches))
 

@@ -17,7 +17,7 @@ from leadlens.constants import TEST_AFFILIATES, TEST_LENDERS
 from leadlens.functions.stats import AMOUNT_DROP, assess_rate, change, enough, ratio
 from leadlens.functions.time import as_date
 from leadlens.operators.topk import top_k
-from leadlens.plans.pings import in_window, not_test_lender, pings_by_pair
+from leadlens.plans.pings import in_window, not_test_lender, pings_by_pair, recent_pings
 from leadlens.plans.quality import axis_positions, buyer_mix_trend, quality_by_entity
 from leadlens.plans.reports import lender_rollup, resolved_lender
 from leadlens.plans.warehouse import clean_text
@@ -78,15 +78,24 @@ def lender_trends(rollup: DataFrame) -> DataFrame:
                        a["current"].alias("last_point"))
 
 
-def affiliate_trends(rows: DataFrame, affiliates: DataFrame, as_of=AS_OF, days: int = DAYS,
-                     source: str = "external") -> DataFrame:
-    """Per affiliate of one population: statement, sale and earnings rates with drop calls."""
+AFFILIATE_COLUMNS = ("received", "bs_extracted", "submitted", "sold", "revenue")
+
+
+def affiliate_days(rows: DataFrame, as_of=AS_OF, days: int = DAYS,
+                   source: str = "external") -> DataFrame:
+    """One population's report figures per (affiliate, day) of the window, test affiliates out."""
     kept = (in_window(rows, as_of, days)
             .where((F.col("source") == source) & F.col("affiliate_id").isNotNull()
                    & ~F.col("affiliate_id").isin(*TEST_AFFILIATES)))
-    cols = ("received", "bs_extracted", "submitted", "sold", "revenue")
-    daily = kept.groupBy("affiliate_id", "business_date").agg(
-        *[F.sum(c).alias(c) for c in cols], F.max("name").alias("_report_name"))
+    return kept.groupBy("affiliate_id", "business_date").agg(
+        *[F.sum(c).alias(c) for c in AFFILIATE_COLUMNS], F.max("name").alias("_report_name"))
+
+
+def affiliate_trends(rows: DataFrame, affiliates: DataFrame, as_of=AS_OF, days: int = DAYS,
+                     source: str = "external") -> DataFrame:
+    """Per affiliate of one population: statement, sale and earnings rates with drop calls."""
+    cols = AFFILIATE_COLUMNS
+    daily = affiliate_days(rows, as_of, days, source)
     axis = axis_positions(daily)
     sums = (_split_sums(daily.join(F.broadcast(axis), "business_date"), ["affiliate_id"], cols)
             .where(F.col("received__all") > 0))
@@ -113,17 +122,22 @@ def affiliate_trends(rows: DataFrame, affiliates: DataFrame, as_of=AS_OF, days:
         (F.col("leads") >= TRENDABLE).alias("trendable"))
 
 
-def pair_drilldown(by_pair: DataFrame, as_of=AS_OF, days: int = DAYS) -> DataFrame:
-    """Per (lender, affiliate): volumes, share of the lender's sales, pace and acceptance call."""
+def pair_days(by_pair: DataFrame, as_of=AS_OF, days: int = DAYS) -> DataFrame:
+    """Offered, passed, sold and value per (lender, affiliate, day) of the window, tests out."""
     rows = (in_window(by_pair, as_of, days).where(not_test_lender())
             .where(~F.col("affiliate_id").isin(*TEST_AFFILIATES)))
     s = F.col("status_id")
-    daily = rows.groupBy("lender_id", "affiliate_id", "business_date").agg(
+    return rows.groupBy("lender_id", "affiliate_id", "business_date").agg(
         F.sum("pings").alias("offered"),
         F.sum(F.when(s.isin(1, 2, 3), F.col("pings")).otherwise(0)).alias("passed"),
         F.sum(F.when(s == 1, F.col("pings")).otherwise(0)).alias("sold"),
         F.sum(F.when(s == 1, F.col("cost")).otherwise(0)).alias("value"))
-    axis = axis_positions(rows)
+
+
+def pair_drilldown(by_pair: DataFrame, as_of=AS_OF, days: int = DAYS) -> DataFrame:
+    """Per (lender, affiliate): volumes, share of the lender's sales, pace and acceptance call."""
+    daily = pair_days(by_pair, as_of, days)
+    axis = axis_positions(daily)
     sums = _split_sums(daily.join(F.broadcast(axis), "business_date"),
                        ["lender_id", "affiliate_id"], ("offered", "passed", "sold", "value"))
     lender = Window.partitionBy("lender_id")
@@ -145,12 +159,17 @@ def pair_drilldown(by_pair: DataFrame, as_of=AS_OF, days: int = DAYS) -> DataFra
         a["change"].alias("change"), a["flag"].alias("flag"))
 
 
+def paid_days(rows: DataFrame, as_of=AS_OF, days: int = DAYS) -> DataFrame:
+    """Ad spend, revenue and profit of the internal sources per day of the window."""
+    return (in_window(rows, as_of, days).where(F.col("source") == "internal")
+            .groupBy("business_date").agg(F.sum("adword_spent").alias("spend"),
+                                          F.sum("revenue").alias("revenue"),
+                                          F.sum("profit").alias("profit")))
+
+
 def paid_acquisition(rows: DataFrame, as_of=AS_OF, days: int = DAYS) -> DataFrame:
     """Internal sources' ad spend, revenue and profit recently against earlier, and return."""
-    daily = (in_window(rows, as_of, days).where(F.col("source") == "internal")
-             .groupBy("business_date").agg(F.sum("adword_spent").alias("spend"),
-                                           F.sum("revenue").alias("revenue"),
-                                           F.sum("profit").alias("profit")))
+    daily = paid_days(rows, as_of, days)
     axis = axis_positions(daily)
     d = daily.join(F.broadcast(axis), "business_date")
     recent = F.col("pos_from_end") <= RECENT
@@ -381,7 +400,7 @@ def affiliate_trends_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pair_drilldown_job(spark: SparkSession, root: str) -> DataFrame:
-    return pair_drilldown(pings_by_pair(Tables(spark, root).pings))
+    return pair_drilldown(pings_by_pair(recent_pings(Tables(spark, root).pings, AS_OF, DAYS)))
 
 
 def paid_acquisition_job(spark: SparkSession, root: str) -> DataFrame:

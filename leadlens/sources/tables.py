@@ -9,7 +9,7 @@ WAREHOUSE_TABLES = ("leads", "lead_applications", "application_stages", "applica
                     "affiliates")
 # Service inputs and fixed lookups.
 SERVICE_TABLES = ("pings", "quality_rows", "portal_activity", "portal_sign_ins", "lender_tiers",
-                  "tier_mapping_edits", "report_fetches")
+                  "tier_mapping_edits", "report_fetches", "range_fetches")
 ALL_TABLES = WAREHOUSE_TABLES + SERVICE_TABLES
 
 
