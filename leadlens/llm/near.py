@@ -9,9 +9,10 @@ the full sets.
 
 Texts with equal sets are one node from the start. Members of a band's bucket are
 compared in blocks, and only the strongest links that hold a block together go on.
-Once these are confirmed, further candidates count only where they could join two
-groups, and all of them are confirmed. So a bucket of many copies costs a few rows
-per copy, and no link between groups is passed over.
+A few bands are enough to tie most copies into groups this way; all bands and pairs of
+blocks then add the strongest links between groups. At last, all candidates that could still join
+two groups are confirmed. So a bucket of many copies costs a few rows per copy, and
+no link between groups is passed over.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ SHINGLE = 5
 SIMILARITY = 0.75
 # 32 bands of 4 samples miss a pair at the threshold 5 times in a million.
 SAMPLES, BANDS, ROWS = 256, 32, 4
+# Bands that are compared first, before there are groups.
+FIRST_BANDS = 6
 SKETCH_BITS, WHOLE_BITS = 512, 1024
 # Sets of up to this many shingles are compared by the sketch of the whole set too.
 WHOLE_SIZE = 2000
@@ -150,19 +153,25 @@ def strongest_links(alike: np.ndarray) -> list[tuple[int, int]]:
 def compare_blocks(members: DataFrame, similarity: float, across: bool) -> DataFrame:
     """Candidate pairs (a, b) within each block of each band's bucket.
 
-    ``members`` has band, left and right (the two blocks compared), node, size,
-    sketch and group. With ``across``, all candidates between different groups
-    are returned, otherwise the strongest links of each block.
+    ``members`` has band, left and right (the two blocks compared), own (the member's
+    block), node, size, sketch and group. With ``across``, all candidates between different groups
+    are returned, otherwise only the strongest links that tie the groups of a
+    block together.
     """
 
     def links(m: pd.DataFrame):
         bits, sizes = unpacked(m), m["size"].to_numpy()
         alike = np.stack([likeness(bits[i], sizes[i], bits, sizes, similarity)
                           for i in range(len(m))])
-        if not across:
-            return strongest_links(alike)
+        own = m["own"].to_numpy()
+        if (own != own[0]).any():  # members of one block meet in a task of their own
+            alike[own[:, None] == own] = -1
         group = pd.factorize(m["group"])[0]
-        return zip(*np.nonzero(np.triu((alike > -1) & (group[:, None] != group), 1)))
+        same = group[:, None] == group
+        if across:
+            return zip(*np.nonzero(np.triu((alike > -1) & ~same, 1)))
+        alike[same] = 2  # more than any similarity: a group holds together by itself
+        return [(i, j) for i, j in strongest_links(alike) if group[i] != group[j]]
 
     def unpacked(m: pd.DataFrame) -> np.ndarray:
         return np.frombuffer(b"".join(m["sketch"]), np.uint64).reshape(len(m), -1)
@@ -188,8 +197,7 @@ def compare_blocks(members: DataFrame, similarity: float, across: bool) -> DataF
         if len(two):
             bits, sizes, group = unpacked(rows), rows["size"].to_numpy(), rows["group"].to_numpy()
             good = likeness(bits[two], sizes[two], bits[two + 1], sizes[two + 1], similarity) > -1
-            if across:
-                good &= group[two] != group[two + 1]
+            good &= group[two] != group[two + 1]
             pairs += [(node[i], node[i + 1]) for i in two[good]]
         for i in np.flatnonzero(size > 2):
             part = rows.iloc[bounds[i]:bounds[i + 1]]
@@ -199,23 +207,25 @@ def compare_blocks(members: DataFrame, similarity: float, across: bool) -> DataF
 
     sorted_ = members.repartition("band", "left", "right").sortWithinPartitions(
         "band", "left", "right")
-    return sorted_.select("band", "left", "right", "node", "size", "sketch", "group").mapInPandas(
+    return sorted_.select("band", "left", "right", "own", "node", "size", "sketch",
+                          "group").mapInPandas(
         each, "a binary, b binary").distinct()
 
 
-def in_blocks(members: DataFrame, counts: DataFrame) -> DataFrame:
-    """Deals the members of each bucket into blocks and pairs of blocks.
+def in_blocks(members: DataFrame, counts: DataFrame, pairs: bool) -> DataFrame:
+    """Deals the members of each bucket into blocks and, with ``pairs``, pairs of blocks.
 
     A bucket of up to ``BLOCK`` members is one block. In a larger one, each
-    member meets every other in one task or another.
+    member meets every other in one task or another if blocks are paired.
     """
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)) if pairs else F.col("own")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     return (
         members.join(counts, "band").withColumn("blocks", blocks).withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("other", other)
         .withColumn("left", F.least("own", "other")).withColumn("right", F.greatest("own", "other"))
-        .drop("blocks", "own", "other", "members"))
+        .drop("blocks", "other", "members"))
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, similarity: float, size: int) -> DataFrame:
@@ -255,29 +265,32 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY,
         F.first("n_shingles").alias("size"), F.first("bands").alias("bands"),
         F.first("sketch").alias("sketch"))
     nodes = stored(nodes, "nodes")
-    banded = nodes.select("node", F.explode("bands").alias("band"))
+    banded = nodes.select("node", F.posexplode("bands").alias("place", "band"))
     counts = stored(banded.groupBy("band").agg(F.count(F.lit(1)).alias("members"))
                     .where("members > 1"), "buckets")
     shared = banded.join(counts.select("band"), "band")
     members = stored(shared.join(nodes.select("node", "size", "sketch"), "node"), "members")
-    first = stored(compare_blocks(in_blocks(members.withColumn("group", F.col("node")), counts),
-                                  similarity, across=False), "strongest")
     ends = members.select("node").distinct()
     named = nodes.join(ends, "node").select("node", "least.row")
     texts = stored(named.join(rows.select("row", "text"), "row").groupBy("node").agg(
         F.first("text").alias("text")), "texts")
-    links = stored(confirm(first, texts, similarity, size), "links")
+    early = members.where(F.col("place") < FIRST_BANDS).withColumn("group", F.col("node"))
+    tried = stored(compare_blocks(in_blocks(early, counts, pairs=False), similarity,
+                                  across=False), "strongest")
+    links = stored(confirm(tried, texts, similarity, size), "links")
     groups = connected_components(links)
-    grouped = members.join(groups, "node", "left").withColumn(
-        "group", F.coalesce("component", "node")).drop("component")
-    open_ = counts.join(grouped.groupBy("band").agg(
-        F.min("group").alias("low"), F.max("group").alias("high"))
-        .where("low <> high").select("band"), "band")
-    rest = compare_blocks(in_blocks(grouped, open_), similarity, across=True)
-    more = stored(confirm(rest.join(first, ["a", "b"], "left_anti"), texts, similarity, size),
-                  "more_links")
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+    for across in (False, True):
+        grouped = members.join(groups, "node", "left").withColumn(
+            "group", F.coalesce("component", "node")).drop("component")
+        open_ = counts.join(grouped.groupBy("band").agg(
+            F.min("group").alias("low"), F.max("group").alias("high"))
+            .where("low <> high").select("band"), "band")
+        pairs = stored(compare_blocks(in_blocks(grouped, open_, pairs=True), similarity, across)
+                       .join(tried, ["a", "b"], "left_anti"), "candidates")
+        more = stored(confirm(pairs, texts, similarity, size), "more_links")
+        tried, links = tried.unionByName(pairs), links.unionByName(more)
+        if not more.isEmpty():
+            groups = connected_components(links)
     named = nodes.join(groups, "node", "left").select(
         "node", "least", F.coalesce("component", "node").alias("component"))
     smallest = named.groupBy("component").agg(F.min("least").alias("first"))
