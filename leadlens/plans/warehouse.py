@@ -516,7 +516,7 @@ def warehouse_model_build_job(spark: SparkSession, root: str) -> DataFrame:
     from leadlens.session import run_folder
     from leadlens.sources.loads import staged_tables, staging_specs, warehouse_extract
     work = run_folder(spark, "warehouse")
-    specs = staging_specs(spark, root)
+    specs = staging_specs()
     warehouse_extract(spark, root, f"{work}/staging", specs)
     staging = staged_tables(spark, f"{work}/staging", specs)
     staging["lender_tiers"] = _tables(spark, root).lender_tiers

@@ -37,7 +37,7 @@ def test_replace_keys_clears_empty_days(spark, tmp_out):
 
 def test_extract_resumes_from_mark(spark, sf, tmp_out):
     staging = f"{tmp_out}/staging"
-    specs = ld.staging_specs(spark, sf)
+    specs = ld.staging_specs()
     assert not any(c in ("email", "first_name", "employer_name") for s in specs for c in s.columns)
     first, errors = ld.warehouse_extract(spark, sf, staging, specs)
     assert not errors
@@ -54,6 +54,18 @@ def test_extract_resumes_from_mark(spark, sf, tmp_out):
     assert "email" not in staged["leads"].columns
 
 
+def test_missing_table_does_not_stop_the_others(spark, sf, tmp_out):
+    accepts = spark.read.parquet(f"{sf}/application_accepts.parquet")
+    accepts.withColumn("home_phone", F.lit("1")).write.parquet(
+        f"{tmp_out}/application_accepts.parquet")
+    results, errors = ld.warehouse_extract(spark, tmp_out, f"{tmp_out}/staging")
+    rows = {r.target: r.rows_written for r in results.collect()}
+    assert len(rows) == 5 and rows.pop("application_accepts") == accepts.count()
+    assert set(errors) == set(rows) and set(rows.values()) == {None}
+    staged = store.read_version(spark, f"{tmp_out}/staging/application_accepts")
+    assert "home_phone" not in staged.columns
+
+
 def test_model_build_and_validation(spark, sf):
     sizes = {r.table_name: r.rows for r in w.warehouse_model_build_job(spark, sf).collect()}
     assert set(sizes) == set(w.MODEL_TABLE_NAMES)
