@@ -161,12 +161,13 @@ def compare_blocks(members: DataFrame, similarity: float, across: bool) -> DataF
 
     def links(m: pd.DataFrame):
         bits, sizes = unpacked(m), m["size"].to_numpy()
-        alike = np.stack([likeness(bits[i], sizes[i], bits, sizes, similarity)
-                          for i in range(len(m))])
+        group = pd.factorize(m["group"])[0]
+        alike = np.full((len(m), len(m)), -1.0)
+        for i in np.flatnonzero(group != np.bincount(group).argmax()):
+            alike[i] = alike[:, i] = likeness(bits[i], sizes[i], bits, sizes, similarity)
         own = m["own"].to_numpy()
         if (own != own[0]).any():  # members of one block meet in a task of their own
             alike[own[:, None] == own] = -1
-        group = pd.factorize(m["group"])[0]
         same = group[:, None] == group
         if across:
             return zip(*np.nonzero(np.triu((alike > -1) & ~same, 1)))
@@ -212,20 +213,43 @@ def compare_blocks(members: DataFrame, similarity: float, across: bool) -> DataF
         each, "a binary, b binary").distinct()
 
 
-def in_blocks(members: DataFrame, counts: DataFrame, pairs: bool) -> DataFrame:
-    """Deals the members of each bucket into blocks and, with ``pairs``, pairs of blocks.
+def single_blocks(members: DataFrame, counts: DataFrame) -> DataFrame:
+    """Deals the members of each bucket into blocks of about ``BLOCK``.
+
+    Each band deals anew, so that blocks of one band tie those of another together.
+    """
+    own = F.pmod(F.xxhash64("node", "band"), F.ceil(F.col("members") / BLOCK)).cast("int")
+    return members.join(counts, "band").withColumns({"own": own, "left": own, "right": own}).drop(
+        "members")
+
+
+def paired_blocks(members: DataFrame) -> DataFrame:
+    """Blocks in pairs, so that any two members of different groups meet in some task.
 
-    A bucket of up to ``BLOCK`` members is one block. In a larger one, each
-    member meets every other in one task or another if blocks are paired.
+    Buckets that hold one group have nothing left to find. In the others, the
+    largest group has blocks of its own, which are paired with those of the other
+    members only. So a large group costs a few rows a member, not a row for each
+    of its blocks. A bucket of up to ``BLOCK`` members is one block.
     """
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)) if pairs else F.col("own")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    held = (
+        members.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("band").agg(F.sum("n").alias("members"), F.max(F.struct("n", "group")).alias("top"))
+        .where("top.n < members"))
+    in_top = F.col("group") == F.col("top.group")
+    whole = F.col("members") <= BLOCK
+    first = F.when(whole, 0).otherwise(F.ceil(F.col("top.n") / BLOCK)).cast("int")
+    rest = F.when(whole, 1).otherwise(
+        F.ceil((F.col("members") - F.col("top.n")) / BLOCK)).cast("int")
+    deal = F.xxhash64("node", "band")
+    own = F.when(in_top & ~whole, F.pmod(deal, F.greatest("first", F.lit(1)))).otherwise(
+        F.col("first") + F.pmod(deal, F.col("rest"))).cast("int")
+    others = F.sequence(F.when(in_top, F.col("first")).otherwise(0),
+                        F.col("first") + F.col("rest") - 1)
     return (
-        members.join(counts, "band").withColumn("blocks", blocks).withColumn("own", own)
-        .withColumn("other", other)
-        .withColumn("left", F.least("own", "other")).withColumn("right", F.greatest("own", "other"))
-        .drop("blocks", "other", "members"))
+        members.join(held, "band").withColumns({"first": first, "rest": rest})
+        .withColumns({"own": own, "other": F.explode(others)})
+        .withColumns({"left": F.least("own", "other"), "right": F.greatest("own", "other")})
+        .drop("members", "top", "first", "rest", "other"))
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, similarity: float, size: int) -> DataFrame:
@@ -275,17 +299,14 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY,
     texts = stored(named.join(rows.select("row", "text"), "row").groupBy("node").agg(
         F.first("text").alias("text")), "texts")
     early = members.where(F.col("place") < FIRST_BANDS).withColumn("group", F.col("node"))
-    tried = stored(compare_blocks(in_blocks(early, counts, pairs=False), similarity,
-                                  across=False), "strongest")
+    tried = stored(compare_blocks(single_blocks(early, counts), similarity, across=False),
+                   "strongest")
     links = stored(confirm(tried, texts, similarity, size), "links")
     groups = connected_components(links)
     for across in (False, True):
         grouped = members.join(groups, "node", "left").withColumn(
             "group", F.coalesce("component", "node")).drop("component")
-        open_ = counts.join(grouped.groupBy("band").agg(
-            F.min("group").alias("low"), F.max("group").alias("high"))
-            .where("low <> high").select("band"), "band")
-        pairs = stored(compare_blocks(in_blocks(grouped, open_, pairs=True), similarity, across)
+        pairs = stored(compare_blocks(paired_blocks(grouped), similarity, across)
                        .join(tried, ["a", "b"], "left_anti"), "candidates")
         more = stored(confirm(pairs, texts, similarity, size), "more_links")
         tried, links = tried.unionByName(pairs), links.unionByName(more)

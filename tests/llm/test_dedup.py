@@ -52,6 +52,24 @@ def test_many_near_copies_in_small_blocks(spark, monkeypatch):
     assert {r["component_id"] for r in near.near_duplicates(docs).collect()} == {100}
 
 
+def test_paired_blocks_let_all_groups_meet(spark, monkeypatch):
+    """A large group's own blocks aren't paired, yet its members meet all others."""
+    monkeypatch.setattr(near, "BLOCK", 10)
+    group = {i: "large" if i < 60 else f"small {i % 4}" for i in range(95)}
+    members = spark.createDataFrame(
+        [(1, i, g) for i, g in group.items()] + [(2, i, "large") for i in range(30)],
+        "band long, node long, group string")
+    tasks, copies = {}, 0
+    for r in near.paired_blocks(members).collect():
+        assert r["band"] == 1  # the other bucket holds one group only
+        tasks.setdefault((r["left"], r["right"]), []).append((r["node"], r["own"]))
+        copies += group[r["node"]] == "large"
+    met = {frozenset((a, b)) for (left, right), found in tasks.items() for a, x in found
+           for b, y in found if a != b and (x != y or left == right)}
+    assert all(frozenset((a, b)) in met for a in group for b in group if group[a] != group[b])
+    assert copies == 60 * 4 and not any(b < 60 and a < 60 for a, b in map(sorted, met))
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(90, 80), (80, 90)],
                                   "a long, b long")
