@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"),
-                                                            F.col("least").alias("b")).distinct()
+                                                            F.col("least").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a")
         edges = checkpointed(
@@ -37,3 +37,20 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def join_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components``, as ``connected_components`` gives them, after further links are added.
+
+    Only the components that the links touch are tied together anew.
+    """
+    ends = links.select(F.posexplode(F.array("a", "b")).alias("end", "node"),
+                        F.struct("a", "b").alias("link"))
+    named = ends.join(components, "node", "left").groupBy("link").agg(
+        *[F.max(F.when(F.col("end") == i, F.coalesce("component", "node"))).alias(name)
+          for i, name in enumerate("ab")])
+    joined = connected_components(named.select("a", "b"))
+    new = joined.join(components, "node", "left_anti")
+    moved = joined.select(F.col("node").alias("component"), F.col("component").alias("into"))
+    return components.join(moved, "component", "left").select(
+        "node", F.coalesce("into", "component").alias("component")).unionByName(new)

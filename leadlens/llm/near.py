@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.llm.common import documents, stored
-from leadlens.llm.graph import connected_components
+from leadlens.llm.graph import connected_components, join_components
 from leadlens.llm.words import Sums, mixed, word_hashes
 
 SHINGLE = 5
@@ -150,11 +150,12 @@ def strongest_links(alike: np.ndarray) -> list[tuple[int, int]]:
     return links
 
 
-def compare_blocks(members: DataFrame, similarity: float, across: bool) -> DataFrame:
+def compare_blocks(members: DataFrame, sketched: DataFrame, similarity: float,
+                   across: bool) -> DataFrame:
     """Candidate pairs (a, b) within each block of each band's bucket.
 
     ``members`` has band, left and right (the two blocks compared), own (the member's
-    block), node, size, sketch and group. With ``across``, all candidates between different groups
+    block), node and group; ``sketched`` has each node's size and sketch. With ``across``, all candidates between different groups
     are returned, otherwise only the strongest links that tie the groups of a
     block together.
     """
@@ -206,7 +207,8 @@ def compare_blocks(members: DataFrame, similarity: float, across: bool) -> DataF
             pairs += [(own[x], own[y]) for x, y in links(part)]
         return pd.DataFrame([(min(p), max(p)) for p in pairs], columns=["a", "b"])
 
-    sorted_ = members.repartition("band", "left", "right").sortWithinPartitions(
+    sorted_ = members.join(sketched.select("node", "size", "sketch"), "node").repartition(
+        "band", "left", "right").sortWithinPartitions(
         "band", "left", "right")
     return sorted_.select("band", "left", "right", "own", "node", "size", "sketch",
                           "group").mapInPandas(
@@ -292,26 +294,26 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY,
     banded = nodes.select("node", F.posexplode("bands").alias("place", "band"))
     counts = stored(banded.groupBy("band").agg(F.count(F.lit(1)).alias("members"))
                     .where("members > 1"), "buckets")
-    shared = banded.join(counts.select("band"), "band")
-    members = stored(shared.join(nodes.select("node", "size", "sketch"), "node"), "members")
-    ends = members.select("node").distinct()
-    named = nodes.join(ends, "node").select("node", "least.row")
-    texts = stored(named.join(rows.select("row", "text"), "row").groupBy("node").agg(
+    members = stored(banded.join(counts.select("band"), "band"), "members")
+    sketched = stored(nodes.join(members, "node", "left_semi").select(
+        "node", "least.row", "size", "sketch"), "sketched")
+    texts = stored(sketched.select("node", "row").join(
+        rows.select("row", "text"), "row").groupBy("node").agg(
         F.first("text").alias("text")), "texts")
     early = members.where(F.col("place") < FIRST_BANDS).withColumn("group", F.col("node"))
-    tried = stored(compare_blocks(single_blocks(early, counts), similarity, across=False),
-                   "strongest")
+    tried = stored(compare_blocks(single_blocks(early, counts), sketched, similarity,
+                                  across=False), "strongest")
     links = stored(confirm(tried, texts, similarity, size), "links")
-    groups = connected_components(links)
+    groups = stored(connected_components(links), "groups")
     for across in (False, True):
         grouped = members.join(groups, "node", "left").withColumn(
             "group", F.coalesce("component", "node")).drop("component")
-        pairs = stored(compare_blocks(paired_blocks(grouped), similarity, across)
+        pairs = stored(compare_blocks(paired_blocks(grouped), sketched, similarity, across)
                        .join(tried, ["a", "b"], "left_anti"), "candidates")
         more = stored(confirm(pairs, texts, similarity, size), "more_links")
-        tried, links = tried.unionByName(pairs), links.unionByName(more)
+        tried = tried.unionByName(pairs)
         if not more.isEmpty():
-            groups = connected_components(links)
+            groups = stored(join_components(groups, more), "groups")
     named = nodes.join(groups, "node", "left").select(
         "node", "least", F.coalesce("component", "node").alias("component"))
     smallest = named.groupBy("component").agg(F.min("least").alias("first"))
