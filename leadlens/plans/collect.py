@@ -27,6 +27,8 @@ from leadlens.sources.tables import Tables
 
 LEDGER_SCHEMA = ("business_date date, kind string, status string, detail string, ms bigint, "
                  "ran_at timestamp_ntz")
+# Characters of an error message that the ledger keeps.
+DETAIL_LENGTH = 500
 # Quality kinds and the report kind each needs stored first.
 PARENTS = {"quality_affiliates": ("affiliates", "internal_affiliates"), "quality_tiers": ("tiers",)}
 
@@ -93,6 +95,15 @@ def _rollups(inputs: dict[str, DataFrame], kind: str) -> dict[str, tuple[DataFra
     raise ValueError(f"unknown report kind: {kind}")
 
 
+def _store_days(t: Tables, store: str, kind: str, days: list[dt.date]) -> None:
+    """Replaces the given days in every stored table of one kind."""
+    listed = t.spark.createDataFrame([(d,) for d in days], "business_date date")
+    for name, (rows, keys) in _rollups(_day_inputs(t, days), kind).items():
+        replaced = listed if keys == ["business_date"] else listed.withColumn(
+            "source", F.lit("external" if kind == "affiliates" else "internal"))
+        replace_keys(rows, _table(store, name), keys, replaced)
+
+
 def collect_days(spark: SparkSession, root: str, store: str, as_of="2026-11-30", days: int = 120,
                  kinds=DAILY_KINDS) -> DataFrame:
     """Collect every missing finished (day, kind); returns this run's ledger rows."""
@@ -120,19 +131,17 @@ def collect_days(spark: SparkSession, root: str, store: str, as_of="2026-11-30",
         # The day list is small (at most ``days`` dates); it becomes literal scan predicates.
         ready_days = sorted(r.business_date for r in ready.collect())
         failed_days = sorted({r.business_date for r in failed.collect()})
-        if ready_days:
-            ready_df = spark.createDataFrame([(d,) for d in ready_days], "business_date date")
-            for name, (rows, keys) in _rollups(_day_inputs(t, ready_days), kind).items():
-                replaced = ready_df if keys == ["business_date"] else ready_df.withColumn(
-                    "source", F.lit("external" if kind == "affiliates" else "internal"))
-                replace_keys(rows, _table(store, name), keys, replaced)
+        outcomes = [(d, "error", detail) for d in failed_days]
+        try:
+            if ready_days:
+                _store_days(t, store, kind, ready_days)
+            outcomes += [(d, "ok", "") for d in ready_days]
+        except Exception as error:  # recorded in the ledger; the other kinds still run
+            outcomes += [(d, "error", str(error)[:DETAIL_LENGTH]) for d in ready_days]
         ms = int((time.perf_counter() - start) * 1000)
-        days_df = spark.createDataFrame([(d, "ok") for d in ready_days]
-                                        + [(d, "error") for d in failed_days],
-                                        "business_date date, status string")
-        part = days_df.select(
-            "business_date", F.lit(kind).alias("kind"), "status",
-            F.when(F.col("status") == "error", F.lit(detail)).otherwise(F.lit("")).alias("detail"),
+        part = spark.createDataFrame(
+            outcomes, "business_date date, status string, detail string").select(
+            "business_date", F.lit(kind).alias("kind"), "status", "detail",
             F.lit(ms).cast("bigint").alias("ms"),
             F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
              .alias("ran_at"))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from leadlens.constants import LENDER_TYPES
 from leadlens.plans.warehouse import clean_text, most_frequent
+from leadlens.session import run_folder
+from leadlens.sources.store import replace_table
 from leadlens.sources.tables import Tables
 
 FIELDS = ("brand", "company", "lender_type", "notes")
@@ -111,8 +113,12 @@ def consensus_profile(resolved: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs over a table folder
 
 def tier_mapping_admin_job(spark: SparkSession, root: str) -> DataFrame:
+    """The audit trail of all edits, stored beside the mapping they lead to."""
     t = Tables(spark, root)
-    return tier_mapping_admin(t.tier_mapping_edits, t.lender_tiers)[0]
+    audit, mapping = tier_mapping_admin(t.tier_mapping_edits, t.lender_tiers)
+    store = run_folder(spark, "tier_mapping")
+    replace_table(mapping, f"{store}/mapping")
+    return replace_table(audit, f"{store}/audit")
 
 
 def resolve_mapping_job(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from leadlens.functions.time import as_datetime, ts_ntz
 from leadlens.operators.sessions import assign_sessions, trailing_counts
+from leadlens.session import run_folder
+from leadlens.sources.store import replace_table
 from leadlens.sources.tables import Tables
 
 SESSION_GAP_SECONDS = 15 * 60
@@ -100,15 +102,13 @@ def retained_logs(activity: DataFrame, sign_ins: DataFrame, now="2027-02-15 00:0
     return a.unionByName(s)
 
 
-def rewrite_retained(spark: SparkSession, source_root: str, target_root: str,
-                     now="2027-02-15 00:00:00", days: int = RETENTION_DAYS) -> dict[str, int]:
-    """Write both logs without their old rows to ``target_root``; returns rows kept per log."""
-    kept = {}
-    for name in ("portal_activity", "portal_sign_ins"):
-        df = apply_retention(Tables(spark, source_root).get(name), now, days)
-        df.write.mode("overwrite").parquet(f"{target_root.rstrip('/')}/{name}.parquet")
-        kept[name] = spark.read.parquet(f"{target_root.rstrip('/')}/{name}.parquet").count()
-    return kept
+def rewrite_retained(activity: DataFrame, sign_ins: DataFrame, target: str,
+                     now="2027-02-15 00:00:00",
+                     days: int = RETENTION_DAYS) -> tuple[DataFrame, DataFrame]:
+    """Replaces both stored logs under ``target`` by their kept rows; returns the stored logs."""
+    root = target.rstrip("/")
+    return (replace_table(apply_retention(activity, now, days), f"{root}/portal_activity"),
+            replace_table(apply_retention(sign_ins, now, days), f"{root}/portal_sign_ins"))
 
 
 # ---------------------------------------------------------------- jobs over a table folder
@@ -127,8 +127,10 @@ def user_activity_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    """The rows that both logs keep, after the logs were rewritten without the old ones."""
     t = Tables(spark, root)
-    return retained_logs(t.portal_activity, t.portal_sign_ins)
+    return retained_logs(*rewrite_retained(t.portal_activity, t.portal_sign_ins,
+                                           run_folder(spark, "log_retention")))
 
 
 FAILURE_BURSTS_SQL = """

@@ -362,6 +362,15 @@ def validation_tally(checks: DataFrame) -> DataFrame:
     return checks.groupBy("result").agg(F.count("*").alias("checks"))
 
 
+def store_validation(checks: DataFrame, target: str) -> DataFrame:
+    """Stores the checks and their tally under ``target``; returns the stored checks."""
+    from leadlens.sources.store import read_version, write_version
+    write_version(checks, f"{target.rstrip('/')}/validation")
+    stored = read_version(checks.sparkSession, f"{target.rstrip('/')}/validation")
+    write_version(validation_tally(stored), f"{target.rstrip('/')}/validation_tally")
+    return stored
+
+
 def load_freshness(tables: dict[str, DataFrame], now: str = "2026-12-01 00:00:00",
                    incremental: tuple[str, ...] = ("application_stages",)) -> DataFrame:
     """Per target: rows held, key mark (incremental targets) and minutes since the last load."""
@@ -472,8 +481,11 @@ def governed_staging(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def validate_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """The checks of the model, stored with a tally of how many passed and failed."""
+    from leadlens.session import run_folder
     staging = governed_staging(spark, root)
-    return validate_model(spark, staging, model_tables(spark, staging))
+    return store_validation(validate_model(spark, staging, model_tables(spark, staging)),
+                            run_folder(spark, "validation"))
 
 
 MODEL_TABLE_NAMES = ("stage_dim", "date_dimension", "affiliate_dim", "lender_dim", "lead_dim",
@@ -505,9 +517,7 @@ def build_model(spark: SparkSession, staging: dict[str, DataFrame], model_root:
         write_version(tables[name], path)
         counts.append((name, read_version(spark, path).count()))
     written = {n: read_version(spark, f"{model_root.rstrip('/')}/{n}") for n in MODEL_TABLE_NAMES}
-    checks = validate_model(spark, staging, written)
-    write_version(checks, f"{model_root.rstrip('/')}/validation")
-    write_version(validation_tally(checks), f"{model_root.rstrip('/')}/validation_tally")
+    store_validation(validate_model(spark, staging, written), model_root)
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 
 from leadlens.constants import AFFILIATE_REPORT_SOURCES
 from leadlens.functions.cast import try_cast
+from leadlens.session import run_folder
+from leadlens.sources.store import replace_table
 from leadlens.sources.tables import Tables
 
 # Tier report fields: output column -> JSON field names, first non-null wins.
@@ -231,11 +233,15 @@ def affiliate_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tier_lookup_job(spark: SparkSession, root: str) -> DataFrame:
-    return tier_lookup(Tables(spark, root).report_fetches)
+    """The tier lookup, after it has replaced the stored one whole."""
+    return replace_table(tier_lookup(Tables(spark, root).report_fetches),
+                         run_folder(spark, "tier_lookup"))
 
 
 def affiliate_lookup_job(spark: SparkSession, root: str) -> DataFrame:
-    return affiliate_lookup(Tables(spark, root).report_fetches)
+    """The affiliate lookup, after it has replaced the stored one whole."""
+    return replace_table(affiliate_lookup(Tables(spark, root).report_fetches),
+                         run_folder(spark, "affiliate_lookup"))
 
 
 REPORT_OF_RECORD_SQL = """

@@ -60,6 +60,12 @@ def read_version(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(f"{_data_path(table)}/run={latest}")
 
 
+def replace_table(df: DataFrame, table: str) -> DataFrame:
+    """Replace ``table`` whole with ``df``; returns the stored rows."""
+    write_version(df, table)
+    return read_version(df.sparkSession, table)
+
+
 def replace_keys(df: DataFrame, table: str, keys: Sequence[str], replaced: DataFrame) -> str:
     """Replace every key combination listed in ``replaced`` with the rows of ``df``.
 

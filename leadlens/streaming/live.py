@@ -4,15 +4,19 @@ Each micro-batch stores its new pings (repeats of stored ids dropped) and then
 recomputes every business day those pings touch, whole, because a late ping
 can move a lead's first ping to an earlier hour. Days before ``today`` are
 final; today is provisional, and a final day is never replaced by a live one.
+A day that was provisional when last stored is made final by the first batch
+of a later day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlens.constants import ZONE
 from leadlens.functions.time import as_date
 from leadlens.plans.pings import live_hours
 from leadlens.sources.store import exists, read_keys, replace_keys
@@ -24,7 +28,11 @@ HOURS_SCHEMA = ("business_date date, hour int, affiliate_id int, leads bigint, s
                 "reached bigint, sold bigint, value decimal(18,4), filtered bigint")
 
 
-def refresh_batch(batch: DataFrame, epoch_id: int, store: str, today=TODAY) -> None:
+def refresh_batch(batch: DataFrame, epoch_id: int, store: str, today=None) -> None:
+    """Stores a batch's new pings and recomputes the days they touch.
+
+    Without ``today``, it is the business zone's date at the time of the batch.
+    """
     spark = batch.sparkSession
     new = append_new(batch.dropDuplicates(["id"]), f"{store}/pings", "id", epoch_id)
     # Day lists (the days a batch touches, the days already final) are calendar-bounded.
@@ -32,12 +40,13 @@ def refresh_batch(batch: DataFrame, epoch_id: int, store: str, today=TODAY) -> N
                   .select(F.to_date("date_created").alias("d")).distinct().collect())
     if not days:
         return
-    t = as_date(today)
+    t = as_date(today or dt.datetime.now(ZoneInfo(ZONE)))
     if exists(spark, f"{store}/hour_meta"):
-        final = {r.business_date for r in read_keys(spark, f"{store}/hour_meta", ["business_date"])
-                 .where(F.col("complete")).collect()}
+        final = {r.business_date: r.complete for r in read_keys(
+            spark, f"{store}/hour_meta", ["business_date"]).collect()}
         # Live never replaces final: a day already final is only rewritten as final.
-        days = [d for d in days if not (d in final and d >= t)]
+        days = sorted({d for d in days if not (final.get(d) and d >= t)}
+                      | {d for d, complete in final.items() if not complete and d < t})
         if not days:
             return
     lo, hi = min(days), max(days) + dt.timedelta(days=1)
@@ -54,7 +63,7 @@ def refresh_batch(batch: DataFrame, epoch_id: int, store: str, today=TODAY) -> N
     replace_keys(meta, f"{store}/hour_meta", ["business_date"], touched)
 
 
-def stream_live_hours(spark: SparkSession, source: str, schema, store: str, today=TODAY,
+def stream_live_hours(spark: SparkSession, source: str, schema, store: str, today=None,
                       available_now: bool = True, max_files: int | None = None):
     def handle(batch: DataFrame, epoch_id: int) -> None:
         refresh_batch(batch, epoch_id, store, today)
@@ -76,5 +85,5 @@ def live_day_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     from leadlens.session import run_folder
     store = run_folder(spark, "live_day_refresh")
     schema = read_table(spark, root, "pings").schema
-    stream_live_hours(spark, table_glob(root, "pings"), schema, store)
+    stream_live_hours(spark, table_glob(root, "pings"), schema, store, TODAY)
     return stored_hours(spark, store)
