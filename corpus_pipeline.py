@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from leadlens.llm.common import documents, stored
 from leadlens.llm.contamination import find_contamination
-from leadlens.llm.language import detect_languages, train
+from leadlens.llm.language import detect_languages, has_letters, train
 from leadlens.llm.lines import drop_repeated_lines
 from leadlens.llm.mixing import mix_documents
 from leadlens.llm.near import drop_near_duplicates
@@ -20,8 +20,15 @@ from leadlens.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without any language: null texts and texts without letters."""
-    found = detect_languages(docs, train(docs))
+    """Drops documents without any language: null texts and texts without letters.
+
+    If nothing is labelled there is no model to tell languages apart, and every
+    text with letters stays.
+    """
+    model = train(docs)
+    if model is None:
+        return docs.where(has_letters(F.col("text")))
+    found = detect_languages(docs, model)
     return found.where("lang <> 'und'").select("record.*")
 
 

@@ -145,6 +145,11 @@ def train(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel
                found["lang"].to_numpy())
 
 
+def has_letters(text: Column) -> Column:
+    """False for a null text too."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def predict(text: Column, model: LanguageModel | None) -> Column:
     """Struct of lang, score and ambiguous for each whole text.
 
@@ -164,7 +169,7 @@ def predict(text: Column, model: LanguageModel | None) -> Column:
                        F.lit(True).alias("ambiguous"))
     if model is None:
         return unknown
-    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), decode(text)).otherwise(unknown)
+    return F.when(has_letters(text), decode(text)).otherwise(unknown)
 
 
 def detect_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:

@@ -128,6 +128,14 @@ def test_toxicity_of_unseen_texts(spark):
     assert toxicity.train(spark.createDataFrame([], "text string, toxic int")).score("x")[0] < 0.01
 
 
+def test_unlabelled_documents_stay(spark, docs, data_dir):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, data_dir)
+    assert kept.columns == docs.columns
+    with_letters = [r for r in docs.collect() if any(c.isalpha() for c in r["text"] or "")]
+    assert kept.count() == len(with_letters) < docs.count()
+
+
 def test_pipeline_stages(spark, docs, no_docs, data_dir):
     for table in (docs, no_docs):
         kept = table
