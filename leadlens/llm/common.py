@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens.session import checkpoint_root, run_folder
@@ -68,6 +70,36 @@ def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def draw_texts(labelled: DataFrame, texts: DataFrame, label: str,
+               size: Callable[[dict], dict]) -> DataFrame | None:
+    """label and text of the first texts of each label by hash, or None if nothing is labelled.
+
+    ``labelled`` has label and key, ``texts`` has key and text, where ``key`` is
+    ``xxhash64`` of the text. Exact copies count once for each label they have.
+    ``size`` is given the number of distinct texts of each label and says how many
+    to draw at most.
+    """
+    kinds = stored(labelled.select(label, "key").distinct(), "labelled_texts")
+    counts = {r[0]: r[1] for r in kinds.groupBy(label).agg(F.count(F.lit(1))).collect()}
+    if not counts:
+        return None
+
+    def of_label(values: dict) -> Column:
+        return F.element_at(F.create_map(*[F.lit(x) for pair in values.items() for x in pair]),
+                            F.col(label))
+
+    sizes = size(counts)
+    place = F.shiftrightunsigned("key", 11) / F.lit(float(2**53))
+    # Only a front part, sure to hold enough texts, is put in order.
+    front = kinds.where(place < of_label(
+        {k: min(1.0, (2.0 * sizes[k] + 20) / n) for k, n in counts.items()}))
+    chosen = (
+        front.withColumn("nth", F.row_number().over(Window.partitionBy(label).orderBy(place, "key")))
+        .where(F.col("nth") <= of_label(sizes)).select(label, "key"))
+    return texts.join(F.broadcast(chosen), "key").dropDuplicates([label, "key"]).select(
+        label, "text")
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Computes ``df`` now and keeps it in the shared checkpoint folder."""
     if not df.sparkSession.sparkContext.getCheckpointDir():

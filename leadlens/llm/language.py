@@ -17,10 +17,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm.common import documents
+from leadlens.llm.common import documents, draw_texts
 
 BUCKETS = 4096
-# Expected number of labelled documents that a model is fitted on.
+# A model is fitted on this many labelled texts at most.
 SAMPLE_DOCUMENTS = 2400
 RIDGE = 0.02
 # Texts are read in stretches of this many characters, so that long ones need no more memory.
@@ -119,28 +119,24 @@ def fit(shares: np.ndarray, langs: np.ndarray) -> LanguageModel | None:
 def train(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel | None:
     """Fits a model on rows with text and lang; others are passed over.
 
-    About ``sample`` documents are used, the same number of each language as far
-    as there are so many, chosen by a hash of the text. Each is sent to the
-    driver as one vector, however long it is. None if nothing is labelled.
+    Up to ``sample`` distinct texts with letters are used, the same number of each
+    language as far as there are so many (one at least), chosen by a hash of the
+    text. Each is sent to the driver as one vector, however long it is. None if
+    nothing is labelled.
     """
-    rows = labelled.where("lang is not null and text is not null").select("text", "lang")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not counts:
+    rows = labelled.where(F.col("lang").isNotNull() & has_letters(F.col("text"))).select(
+        "text", "lang", F.xxhash64("text").alias("key"))
+    chosen = draw_texts(rows, rows.select("key", "text"), "lang",
+                        lambda counts: dict.fromkeys(counts, max(1, sample // len(counts))))
+    if chosen is None:
         return None
-    share = F.create_map(*[F.lit(x) for k, v in counts.items()
-                           for x in (k, min(1.0, sample / len(counts) / v))])
-    drawn = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(2**53))
 
     @F.pandas_udf("binary")
     def shares(text: pd.Series) -> pd.Series:
         return text.map(lambda t: trigram_shares(t).tobytes())
 
-    chosen = rows.where(drawn < F.element_at(share, F.col("lang"))).where(
-        F.col("text").rlike(r"\p{L}"))
-    found = chosen.select("lang", shares("text").alias("shares")).toPandas()
-    if found.empty:
-        return None
-    found = found.sort_values(["lang", "shares"])
+    found = chosen.select("lang", shares("text").alias("shares")).toPandas().sort_values(
+        ["lang", "shares"])
     return fit(np.stack([np.frombuffer(x, np.float32) for x in found["shares"]]).astype(float),
                found["lang"].to_numpy())
 

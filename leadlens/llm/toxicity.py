@@ -16,11 +16,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm.common import documents
+from leadlens.llm.common import documents, draw_texts
 from leadlens.llm.language import held_out
 from leadlens.sources.tables import read_table
 
-# Expected number of labelled documents that a model is fitted on, a quarter of them toxic.
+# A model is fitted on this many labelled texts at most, a quarter of them toxic.
 SAMPLE_DOCUMENTS = 8000
 # A word or word start carries weight if it is in this many documents of the sample and
 # stands out in the toxic ones by this many standard deviations.
@@ -131,19 +131,33 @@ def fit(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
 def train(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
     """Fits a model on rows with text and toxic (0 or 1); rows without a label are passed over.
 
-    About ``sample`` documents are used, chosen by a hash of the text, a quarter
-    of them toxic if there are so many. Without any, or with one kind only, the
-    model has no words and scores all sentences near 0.
+    See ``train_on_keys``.
     """
-    rows = labelled.where("toxic in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"),
-                                                    "toxic")
-    counts = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    if len(counts) < 2:
+    rows = with_keys(labelled)
+    return train_on_keys(rows.select("key", "toxic"), rows.select("key", "text"), sample)
+
+
+def with_keys(docs: DataFrame) -> DataFrame:
+    """Adds ``key``, a hash of the text; a null text is an empty one."""
+    return docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn(
+        "key", F.xxhash64("text"))
+
+
+def train_on_keys(labels: DataFrame, texts: DataFrame,
+                  sample: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
+    """Fits a model on labels (key and toxic) of texts (key and text), kept apart.
+
+    So labels can be joined to documents without moving their texts. Up to
+    ``sample`` distinct texts are used, chosen by a hash, a quarter of them toxic
+    if there are so many. Without any, or with one kind only, the model has no
+    words and scores all sentences near 0.
+    """
+    toxic = sample // 4
+    chosen = draw_texts(labels.where("toxic in (0, 1)"), texts, "toxic",
+                        lambda counts: {k: toxic if k == 1 else sample - toxic for k in counts})
+    found = chosen.toPandas().sort_values(["toxic", "text"]) if chosen is not None else None
+    if found is None or found["toxic"].nunique() < 2:
         return ToxicityModel(-9.0, {})
-    share = F.when(F.col("toxic") == 1, min(1.0, sample / 4 / counts[1])).otherwise(
-        min(1.0, sample * 3 / 4 / counts[0]))
-    drawn = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(2**53))
-    found = rows.where(drawn < share).toPandas().sort_values(["toxic", "text"])
     return fit(found["text"].tolist(), found["toxic"].to_numpy())
 
 
@@ -166,7 +180,9 @@ def document_toxicity_job(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of each document, by a model that learns from two thirds of the labels."""
     docs = documents(spark, root).select("doc_id", "text")
     labels = read_table(spark, root, "labels").select("doc_id", "toxic").where(~held_out(3, 1))
-    model = train(docs.join(labels, "doc_id"))
+    keyed = with_keys(docs)
+    model = train_on_keys(keyed.select("doc_id", "key").join(labels, "doc_id"),
+                          keyed.select("key", "text"))
     scored = docs.select("doc_id", held_out(3, 1).alias("held_out"),
                          score_texts(F.col("text"), model).alias("s"))
     return scored.select("doc_id", "held_out", "s.score",

@@ -136,6 +136,19 @@ def test_unlabelled_documents_stay(spark, docs, data_dir):
     assert kept.count() == len(with_letters) < docs.count()
 
 
+def test_copies_count_once_in_training(spark, monkeypatch):
+    """Most rows are copies of a few texts; the samples are full, distinct and no larger."""
+    texts = [f"copied text {'abcdefgh'[i % 8] * (i % 40 + 1)}" for i in range(2000)]
+    texts += [f"text {'xyz'[i % 3] * (i + 1)}" for i in range(60)]
+    rows = [(t, int(i % 4 == 0), "ab"[i % 2]) for i, t in enumerate(texts)]
+    labelled = spark.createDataFrame(rows, "text string, toxic int, lang string")
+    monkeypatch.setattr(toxicity, "fit", lambda texts, toxic: (texts, toxic))
+    chosen, toxic = toxicity.train(labelled, 40)
+    assert len(set(chosen)) == len(chosen) == 40 and toxic.sum() == 10
+    monkeypatch.setattr(language, "fit", lambda shares, langs: langs.tolist())
+    assert language.train(labelled, 30) == ["a"] * 15 + ["b"] * 15
+
+
 def test_pipeline_stages(spark, docs, no_docs, data_dir):
     for table in (docs, no_docs):
         kept = table
