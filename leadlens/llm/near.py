@@ -30,7 +30,8 @@ from leadlens.llm.words import Sums, mixed, word_hashes
 
 SHINGLE = 5
 SIMILARITY = 0.75
-# 32 bands of 4 samples miss a pair at the threshold 5 times in a million.
+# 32 bands of 4 samples miss a pair at the threshold 5 times in a million, and the
+# sketches about once more.
 SAMPLES, BANDS, ROWS = 256, 32, 4
 # Bands that are compared first, before there are groups.
 FIRST_BANDS = 6
@@ -38,7 +39,7 @@ SKETCH_BITS, WHOLE_BITS = 512, 1024
 # Sets of up to this many shingles are compared by the sketch of the whole set too.
 WHOLE_SIZE = 2000
 # Candidates whose estimates are this many deviations below the threshold are let go.
-DEVIATIONS = 4
+DEVIATIONS = 6
 SAMPLED_DEVIATION = 0.0325
 BLOCK = 1000
 

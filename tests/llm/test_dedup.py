@@ -43,6 +43,24 @@ def test_near_duplicates(docs, rows, no_docs, unnamed):
     assert left.count() == sum(kept for *_, kept in plain.near_groups(rows).values())
 
 
+def test_sketches_let_pairs_at_the_threshold_pass():
+    """Sets that share three quarters of their shingles, in many random draws of samples."""
+    rng, rejected = np.random.default_rng(4), 0
+    for _ in range(400):
+        apart = rng.random((500, near.SAMPLES)) > near.SIMILARITY
+        a = rng.integers(0, 2**63, apart.shape).astype(np.uint64)
+        b = np.where(apart, rng.integers(0, 2**63, apart.shape).astype(np.uint64), a)
+        bits = (np.arange(500, dtype=np.uint64) * np.uint64(near.SKETCH_BITS))[:, None]
+        odd = [np.bincount((x % np.uint64(near.SKETCH_BITS) + bits).ravel().astype(np.int64),
+                           minlength=500 * near.SKETCH_BITS).reshape(500, -1) & 1 for x in (a, b)]
+        left, right = (np.hstack([np.packbits(x.astype(np.uint8), axis=1),
+                                  np.zeros((500, near.WHOLE_BITS // 8), np.uint8)]).view(np.uint64)
+                       for x in odd)
+        sizes = np.full(500, near.WHOLE_SIZE + 1)  # so large that only the samples are compared
+        rejected += (near.likeness(left, sizes, right, sizes, near.SIMILARITY) < 0).sum()
+    assert rejected <= 3
+
+
 def test_many_near_copies_in_small_blocks(spark, monkeypatch):
     """Copies that differ from one text in a word each, compared in blocks of ten."""
     monkeypatch.setattr(near, "BLOCK", 10)
