@@ -329,14 +329,25 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY,
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY,
                          size: int = SHINGLE) -> DataFrame:
-    """The documents, with all their columns, but one of each group of near copies."""
-    gone = near_duplicates(docs, similarity, size).where("not stays").select(
-        F.col("doc_id").alias("gone_id"), F.col("row").alias("gone_row")).distinct()
+    """The documents, with all their columns, but one row of each group of near copies.
+
+    Of rows that repeat both doc_id and text, one stays at most. Texts without words
+    are in no group and all stay.
+    """
+    marked = stored(
+        near_duplicates(docs, similarity, size).where("n_shingles > 0")
+        .groupBy(F.col("doc_id").alias("marked_id"), F.col("row").alias("marked_row"))
+        .agg(F.first("stays").alias("stays"), F.count(F.lit(1)).alias("times"))
+        .where("not stays or times > 1"), "marked")
     named = docs.select(F.struct("*").alias("record"), F.xxhash64("text").alias("row"))
-    return named.join(
-        gone, (F.col("row") == F.col("gone_row"))
-        & F.col("record.doc_id").cast("long").eqNullSafe(F.col("gone_id")), "left_anti"
-    ).select("record.*")
+    same = (F.col("row") == F.col("marked_row")) & F.col("record.doc_id").cast("long").eqNullSafe(
+        F.col("marked_id"))
+    kept = named.join(marked, same, "left_anti").select("record")
+    repeated = marked.where("stays")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(named.join(repeated, same).dropDuplicates(
+            ["marked_id", "marked_row"]).select("record"))
+    return kept.select("record.*")
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

@@ -43,6 +43,18 @@ def test_near_duplicates(docs, rows, no_docs, unnamed):
     assert left.count() == sum(kept for *_, kept in plain.near_groups(rows).values())
 
 
+def test_one_row_stays_of_rows_that_repeat(spark, docs, rows):
+    """A table loaded twice, and copies that all lack a doc_id."""
+    once = near.drop_near_duplicates(docs.distinct())
+    twice = near.drop_near_duplicates(docs.distinct().unionByName(docs.distinct()))
+    wordless = sum(not (r["text"] or "").strip() for r in rows)
+    assert wordless and twice.count() == once.count() + wordless
+    assert set(twice.collect()) == set(once.collect())
+    text = " ".join(f"word{i}" for i in range(60))
+    copies = spark.createDataFrame([(None, text)] * 20, "doc_id long, text string")
+    assert near.drop_near_duplicates(copies).count() == 1
+
+
 def test_sketches_let_pairs_at_the_threshold_pass():
     """Sets that share three quarters of their shingles, in many random draws of samples."""
     rng, rejected = np.random.default_rng(4), 0
