@@ -8,7 +8,7 @@ in which some line goes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlens.llm.common import (SPACES, ascii_lower, bind, documents, identify, stored,
@@ -23,6 +23,18 @@ def split_lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
+def first_occurrences(lines: DataFrame) -> DataFrame:
+    """The rows (line_a, line_b, doc_id, position) where a document has a line for the first time.
+
+    The window reads the sorted ranges as they are, without another shuffle or sort.
+    """
+    ranged = lines.select("line_a", "line_b", "doc_id", "position").repartitionByRange(
+        "line_a", "line_b", "doc_id").sortWithinPartitions(
+        "line_a", "line_b", "doc_id", "position")
+    same = Window.partitionBy("line_a", "line_b", "doc_id").orderBy("position")
+    return ranged.withColumn("nth", F.row_number().over(same)).where("nth = 1").drop("nth")
+
+
 def keep_bitmaps(rows: DataFrame, min_length: int = MIN_LENGTH,
                  min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """(row_a, row_b, keep_words, n_dropped) for the rows of ``identify`` that lose lines.
@@ -49,12 +61,9 @@ def keep_bitmaps(rows: DataFrame, min_length: int = MIN_LENGTH,
         .where(F.length("key") >= min_length)
         .select(F.xxhash64("key").alias("line_a"), F.xxhash64(F.lit(1), "key").alias("line_b"),
                 "doc_id", "row_a", "row_b", "position"))
-    ranged = lines.repartitionByRange("line_a", "line_b", "doc_id").sortWithinPartitions(
-        "line_a", "line_b", "doc_id", "position")
-    firsts = ranged.groupBy("line_a", "line_b", "doc_id").agg(F.lit(1).alias("one"))
     common = stored(
-        firsts.groupBy("line_a", "line_b")
-        .agg(F.sum("one").alias("holders"), F.max("doc_id").alias("keeper"))
+        first_occurrences(lines).groupBy("line_a", "line_b")
+        .agg(F.count(F.lit(1)).alias("holders"), F.max("doc_id").alias("keeper"))
         .where(F.col("holders") >= min_documents)
         .select("line_a", "line_b", "keeper"), "common_lines")
     dropped = (lines.join(common, ["line_a", "line_b"])

@@ -117,6 +117,20 @@ def test_repeated_lines(docs, rows, no_docs, unnamed):
     assert lines.drop_repeated_lines(unnamed).where("n_dropped > 0").count() == 0
 
 
+def test_first_occurrences_come_from_sorted_ranges(spark, capsys):
+    rows = [(i % 3, 0, i % 4 or None, 50 - i) for i in range(48)]
+    found = lines.first_occurrences(spark.createDataFrame(
+        rows, "line_a long, line_b long, doc_id long, position int"))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange ") == plan.count("Sort ") == 1
+    want = {}
+    for *key, position in rows:
+        want[tuple(key)] = min(position, want.get(tuple(key), 99))
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(
+        str((*key, position)) for key, position in want.items())
+
+
 def test_lines_beyond_one_bitmap_word(spark):
     common = "a line that stands in every one of these documents"
     texts = ["\n".join(common if j % (i + 2) == 0 else f"{i} {j}" for j in range(200))
