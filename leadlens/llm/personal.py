@@ -66,10 +66,11 @@ def emails(text: str):
 
 
 def addresses(text: str):
-    for part in DOTTED.finditer(text):
-        if part[0].count(".") >= 3:
-            for m in IP.finditer(text, part.start(), part.end()):
-                if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+    for run in DOTTED.finditer(text):
+        if run[0].count(".") >= 3:
+            for m in IP.finditer(text, run.start(), run.end()):
+                if all(len(p) <= 3 and int(p or 0) <= 255 for p in (
+                        part.lstrip("0") for part in m[0].split("."))):
                     yield m.span()
 
 

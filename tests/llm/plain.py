@@ -6,11 +6,13 @@ Each takes a list of dicts (the documents) and returns {doc_id: result}.
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 PLAIN = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+LETTERS = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
@@ -180,3 +182,53 @@ def personal_spans(docs):
         out[d["doc_id"]] = (*(count[k] for k in PII),
                             sha(",".join(f"{k}:{a}:{b}" for a, _, b, k in spans)))
     return out
+
+
+def source_divergence(docs, least=10, top=10):
+    """Rows of every (lang, source): other sources, and the terms it uses more than its lang."""
+    held, counts, out = defaultdict(Counter), defaultdict(Counter), set()
+    for d in docs:
+        terms = LETTERS.findall((d["text"] or "").translate(LOWER))
+        held[d["lang"] or ""].update(set(terms))
+        counts[d["lang"] or "", d["source"] or ""].update(terms)
+
+    def shares(count, kept):
+        total = sum(count[t] for t in kept)
+        return {t: 1 + 10**9 * (count[t] + 2) // (total + 2 * len(kept)) for t in kept}
+
+    def gap(p, q):
+        return (p - q) ** 2 // (p + q)
+
+    for lang in held:
+        kept = [t for t, n in held[lang].items() if n >= least]
+        own = {s: c for (of, s), c in counts.items() if of == lang}
+        p = {s: shares(c, kept) for s, c in own.items()}
+        q = shares(sum(own.values(), Counter()), kept)
+        for s in own:
+            pairs = [(-sum(gap(p[s][t], p[o][t]) for t in kept), o.encode())
+                     for o in own if o != s]
+            terms = [(-gap(p[s][t], q[t]), t.encode()) for t in kept
+                     if own[s][t] and p[s][t] > q[t]]
+            for part, found in (("pair", sorted(pairs)), ("term", sorted(terms)[:top])):
+                out |= {(lang, s, part, item.decode(), -value, rank)
+                        for rank, (value, item) in enumerate(found, 1)}
+    return out
+
+
+def best_documents(docs, items, size=10):
+    """(item_id, rank, doc_id, score) with every document scored for every item."""
+    times = {d["doc_id"]: Counter(plain_words(d["text"])) for d in docs}
+    times = {d: c for d, c in times.items() if c}
+    total, holders, out = sum(c.total() for c in times.values()), Counter(), set()
+    for c in times.values():
+        holders.update(c.keys())
+    for item in items:
+        terms, found = Counter(plain_words(item["text"])), []
+        for d, c in times.items():
+            m = 100 - 75 + 75 * c.total() * len(times) // total
+            found.append((-sum(
+                n * math.floor(1000 * math.log((2 * len(times) + 2) / (2 * holders[t] + 1)))
+                * (10**9 * c[t] // (1000 * c[t] + 8 * m)) for t, n in terms.items() if t in c), d))
+        out |= {(item["item_id"], rank, d, -s)
+                for rank, (s, d) in enumerate(sorted(f for f in found if f[0])[:size], 1)}
+    return out

@@ -95,13 +95,15 @@ def test_personal_data():
     """The addresses and numbers are made up for the test."""
     texts = ["mail a.b+c@x-y.example.org, or a@b or @c.de; d@e.f@g.hi", "1.2.3.4.5.6.7.8 256.1.1.1",
              "card 4111 1111 1111 1111, not 4111 1111 1111 1112", "+1 (555) 010-0199 and +12",
-             "é 10.0.0.1", "", None, "9" * 50_000 + ".1.1.1", "a" * 50_000 + "@", "1." * 20_000]
+             "é 10.0.0.1", "", None, "9" * 50_000 + ".1.1.1", "a" * 50_000 + "@", "1." * 20_000,
+             "0" * 5000 + "1.1.1.1"]
     want = plain.personal_spans([{"doc_id": i, "text": t} for i, t in enumerate(texts[:7])])
     for i, text in enumerate(texts[:7]):
         spans = [s for s in personal.find_spans(text or "") if s[1] < 4]
         listed = ",".join(f"{personal.KINDS[k]}:{a}:{b}" for a, k, b, _ in spans)
         assert plain.sha(listed) == want[i][-1]
     assert not any(personal.find_spans(t) for t in texts[7:9])
+    assert [s[:3] for s in personal.find_spans(texts[-1])] == [(0, 1, 5007)]
     kinds = {personal.KINDS[s[1]] for s in personal.find_spans("IBAN GB82 WEST 1234 5698 7654 32")}
     assert "iban" in kinds
     assert not personal.find_spans("part no 123-45-6789")
