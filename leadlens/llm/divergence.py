@@ -32,36 +32,43 @@ WHOLE = 1_000_000_000
 CELLS = 1_000_000
 
 
-def count_chunks(docs: DataFrame, least: int) -> DataFrame:
+def count_chunks(docs: DataFrame, least: int = 0) -> DataFrame:
     """lang, source, chunk, times, documents and holders, counted within batches of rows.
 
-    ``holders`` numbers the rows that hold the chunk. It is empty where there are ``least``
-    or more, as nothing is left to decide about such a chunk.
+    ``holders`` numbers the rows that hold the chunk, where they are fewer than ``least``.
     """
 
+    def document_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Sorted numbers for each text and chunk it has, how often, and the distinct chunks."""
+        words = pc.ascii_split_whitespace(texts)
+        pair = np.array(pc.list_parent_indices(words), np.int64)
+        words = words.flatten().dictionary_encode()
+        pair *= len(words.dictionary)
+        pair += words.indices.to_numpy()
+        pair.sort()
+        starts = np.flatnonzero(np.diff(pair, prepend=-1))
+        return pair[starts], np.diff(np.r_[starts, len(pair)]), words.dictionary
+
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = pc.ascii_split_whitespace(batch["text"])
-        coded = words.flatten().dictionary_encode()
-        chunk, chunks = coded.indices.to_numpy().astype(np.int64), coded.dictionary
-        row = pc.list_parent_indices(words).to_numpy().astype(np.int64)
-        full = pc.not_equal(chunks, "").to_numpy(zero_copy_only=False)[chunk]
+        pair, times, chunks = document_chunks(batch["text"])
         size = max(len(chunks), 1)
-        pair, times = np.unique(row[full] * size + chunk[full], return_counts=True)
-        row, chunk = pair // size, pair % size
+        full = pair % size != pc.index(chunks, "").as_py()
+        pair, times = pair[full], times[full]
         group, names = pd.factorize(pd.MultiIndex.from_arrays(
             [batch["lang"].to_pylist(), batch["source"].to_pylist()]))
-        key = group[row] * size + chunk
+        row = pair // size
+        key = group[row] * size + pair % size
         order = np.argsort(key, kind="stable")
-        starts = np.flatnonzero(np.diff(key[order], prepend=-1))
+        key = key[order]
+        starts = np.flatnonzero(np.diff(key, prepend=-1))
         held = np.diff(np.r_[starts, len(order)])
         few = held < least
         ends = np.r_[0, np.cumsum(np.where(few, held, 0))]
-        first = order[starts]
-        group = group[row[first]]
+        group, chunk = key[starts] // size, key[starts] % size
         return pa.record_batch({
             "lang": pa.array([n[0] for n in names], pa.string()).take(pa.array(group)),
             "source": pa.array([n[1] for n in names], pa.string()).take(pa.array(group)),
-            "chunk": chunks.take(pa.array(chunk[first])),
+            "chunk": chunks.take(pa.array(chunk)),
             "times": np.add.reduceat(times[order], starts) if len(starts) else starts,
             "documents": held,
             "holders": pa.ListArray.from_arrays(
@@ -79,34 +86,44 @@ def count_chunks(docs: DataFrame, least: int) -> DataFrame:
 
 
 def split_chunks(chunks: DataFrame) -> DataFrame:
-    """(chunk, term) for each term of each distinct chunk, repeats included."""
-    return chunks.select("chunk").distinct().select("chunk", F.explode(
-        F.regexp_extract_all(ascii_lower(F.col("chunk")), F.lit(TERM), F.lit(0))).alias("term"))
+    """chunk, terms and counts for each distinct chunk of the corpus.
+
+    ``terms`` has repeats; ``counts`` has one entry for each source and language. All steps
+    share one shuffle by chunk.
+    """
+    counted = (
+        chunks.select("chunk", "lang", "source", "times", "documents").repartition("chunk")
+        .groupBy("chunk", "lang", "source")
+        .agg(F.sum("times").alias("times"), F.sum("documents").alias("documents"))
+        .groupBy("chunk").agg(F.collect_list(F.struct("lang", "source", "times", "documents"))
+                              .alias("counts")))
+    return counted.select("chunk", "counts", F.regexp_extract_all(
+        ascii_lower(F.col("chunk")), F.lit(TERM), F.lit(0)).alias("terms")).where(
+        F.size("terms") > 0)
 
 
 def count_terms(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     """lang, source, term and times of every term that ``least`` documents of its language hold."""
-    chunks = stored(count_chunks(docs, least), "chunks")
-    terms_of = stored(split_chunks(chunks), "chunk_terms")
+    chunks = stored(split_chunks(count_chunks(docs)), "chunks")
     counts = stored(
-        chunks.groupBy("chunk", "lang", "source").agg(F.sum("times").alias("times"),
-                                                      F.sum("documents").alias("documents"))
-        .join(terms_of, "chunk").groupBy("lang", "source", "term")
+        chunks.select("counts", F.explode("terms").alias("term")).select("term", F.inline("counts"))
+        .groupBy("lang", "source", "term")
         .agg(F.sum("times").alias("times"), F.max("documents").alias("low"),
              F.sum("documents").alias("high")), "term_counts")
-    bounds = counts.groupBy("lang", "term").agg(F.sum("low").alias("low"),
-                                                F.sum("high").alias("high")).where(
-        F.col("high") >= least)
-    bounds = stored(bounds, "term_bounds")
+    bounds = stored(counts.groupBy("lang", "term").agg(
+        F.sum("low").alias("low"), F.sum("high").alias("high")).where(F.col("high") >= least),
+        "term_bounds")
     unclear = bounds.where(F.col("low") < least).select("lang", "term")
-    asked = stored(terms_of.join(broadcast_if_small(unclear), "term").distinct(), "unclear_chunks")
-    exact = (
-        chunks.where(F.size("holders") > 0).select("lang", "chunk", "holders")
-        .join(broadcast_if_small(asked), ["lang", "chunk"])
-        .select("lang", "term", F.explode("holders").alias("row")).distinct()
-        .groupBy("lang", "term").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least))
-    kept = bounds.where(F.col("low") >= least).select("lang", "term").unionByName(
-        exact.select("lang", "term"))
+    kept = bounds.where(F.col("low") >= least).select("lang", "term")
+    if not unclear.isEmpty():
+        asked = stored(chunks.select("chunk", F.explode("terms").alias("term")).join(
+            broadcast_if_small(unclear), "term").distinct(), "unclear_chunks")
+        exact = (
+            count_chunks(docs, least).select("lang", "chunk", "holders")
+            .join(broadcast_if_small(asked), ["lang", "chunk"])
+            .select("lang", "term", F.explode("holders").alias("row")).distinct()
+            .groupBy("lang", "term").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least))
+        kept = kept.unionByName(exact.select("lang", "term"))
     return counts.join(kept, ["lang", "term"]).select("lang", "source", "term", "times")
 
 
