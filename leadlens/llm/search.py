@@ -34,7 +34,7 @@ BLOCK_CHARS = 5_000_000
 # Scores and their parts that a task holds at a time, about.
 CELLS = 2_000_000
 # Documents of one task, if there are more than the cluster has cores.
-TASK_ROWS = 1_000_000
+TASK_ROWS = 50_000
 NO_ID = np.iinfo(np.int64).max
 
 # Bytes of a word stay (A-Z lower-cased), all others become spaces. Characters beyond
