@@ -79,9 +79,11 @@ class LanguageModel:
                              "ambiguous": score < 0.6})
 
 
-def ridge(shares: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    """Ridge regression of all bits at once, solved by conjugate gradients."""
-    alike = shares @ shares.T
+def ridge(alike: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Ridge regression of all bits at once, solved by conjugate gradients.
+
+    ``alike`` has the products of all texts; the result weighs the texts of each bit.
+    """
     dual, rest = np.zeros_like(bits), bits.copy()
     way, size = rest.copy(), (rest**2).sum(0)
     for _ in range(500):
@@ -93,7 +95,7 @@ def ridge(shares: np.ndarray, bits: np.ndarray) -> np.ndarray:
         rest -= step * turned
         size, before = (rest**2).sum(0), size
         way = rest + size / np.maximum(before, 1e-300) * way
-    return shares.T @ dual
+    return dual
 
 
 def fit(shares: np.ndarray, langs: np.ndarray) -> LanguageModel | None:
@@ -109,11 +111,13 @@ def fit(shares: np.ndarray, langs: np.ndarray) -> LanguageModel | None:
     codes = codewords(len(languages))
     which = np.searchsorted(languages, langs)
     bits, tested = codes[which], np.arange(len(langs)) % 5 == 0
-    right = shares[tested] @ ridge(shares[~tested], bits[~tested]) * bits[tested] > 0
+    alike = (shares @ shares.T).astype(float)
+    learned = ridge(alike[np.ix_(~tested, ~tested)], bits[~tested])
+    right = alike[np.ix_(tested, ~tested)] @ learned * bits[tested] > 0
     reliability = np.stack([(right[which[tested] == i].sum(0) + 1) / (
         (which[tested] == i).sum() + 2) for i in range(len(languages))])
     reliability /= reliability.sum(1, keepdims=True)
-    return LanguageModel(languages, codes, reliability, ridge(shares, bits))
+    return LanguageModel(languages, codes, reliability, shares.T @ ridge(alike, bits))
 
 
 def train(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel | None:
@@ -137,7 +141,7 @@ def train(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel
 
     found = chosen.select("lang", shares("text").alias("shares")).toPandas().sort_values(
         ["lang", "shares"])
-    return fit(np.stack([np.frombuffer(x, np.float32) for x in found["shares"]]).astype(float),
+    return fit(np.frombuffer(b"".join(found["shares"]), np.float32).reshape(-1, BUCKETS),
                found["lang"].to_numpy())
 
 

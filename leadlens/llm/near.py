@@ -11,13 +11,15 @@ Texts with equal sets are one node from the start. Members of a band's bucket ar
 compared in blocks, and only the strongest links that hold a block together go on.
 A few bands are enough to tie most copies into groups this way; all bands and pairs of
 blocks then add the strongest links between groups. At last, all candidates that could still join
-two groups are confirmed. So a bucket of many copies costs a few rows per copy, and
-no link between groups is passed over.
+two groups are confirmed. Where a pair of blocks has many of them, its texts are brought
+together and compared in one task, which returns only links that join groups. So a bucket of many
+alike texts costs a few rows per text, and no link between groups is passed over.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -30,18 +32,20 @@ from leadlens.llm.words import Sums, mixed, word_hashes
 
 SHINGLE = 5
 SIMILARITY = 0.75
-# 32 bands of 4 samples miss a pair at the threshold 5 times in a million, and the
-# sketches about once more.
-SAMPLES, BANDS, ROWS = 256, 32, 4
+# 64 bands of 4 samples miss a pair at the threshold 3 times in 100 billion.
+SAMPLES, BANDS, ROWS = 256, 64, 4
 # Bands that are compared first, before there are groups.
 FIRST_BANDS = 6
 SKETCH_BITS, WHOLE_BITS = 512, 1024
 # Sets of up to this many shingles are compared by the sketch of the whole set too.
 WHOLE_SIZE = 2000
 # Candidates whose estimates are this many deviations below the threshold are let go.
-DEVIATIONS = 6
+DEVIATIONS = 8
 SAMPLED_DEVIATION = 0.0325
-BLOCK = 1000
+# Texts in a block. Long ones count once more for each ``LONG`` shingles.
+BLOCK, LONG = 1000, 1000
+# Pairs of blocks with more candidates than this for each text are compared as a whole.
+CROWDED = 2
 
 _SEEDS = mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -153,31 +157,58 @@ def strongest_links(alike: np.ndarray) -> list[tuple[int, int]]:
 
 def compare_blocks(members: DataFrame, sketched: DataFrame, similarity: float,
                    across: bool) -> DataFrame:
-    """Candidate pairs (a, b) within each block of each band's bucket.
+    """Candidate pairs (a, b) within each block of each band's bucket, and crowded blocks.
 
     ``members`` has band, left and right (the two blocks compared), own (the member's
-    block), node and group; ``sketched`` has each node's size and sketch. With ``across``, all candidates between different groups
-    are returned, otherwise only the strongest links that tie the groups of a
-    block together.
+    block), node and group; ``sketched`` has each node's size and sketch. With ``across``, all
+    candidates between different groups are returned, otherwise only the strongest links that
+    tie the groups of a block together. Blocks with too many candidates come as one row each,
+    with band, left and right instead of a pair.
     """
 
     def links(m: pd.DataFrame):
-        bits, sizes = unpacked(m), m["size"].to_numpy()
         group = pd.factorize(m["group"])[0]
-        alike = np.full((len(m), len(m)), -1.0)
-        for i in np.flatnonzero(group != np.bincount(group).argmax()):
-            alike[i] = alike[:, i] = likeness(bits[i], sizes[i], bits, sizes, similarity)
-        own = m["own"].to_numpy()
-        if (own != own[0]).any():  # members of one block meet in a task of their own
-            alike[own[:, None] == own] = -1
+        alike = estimates(m, group, similarity)
         same = group[:, None] == group
         if across:
-            return zip(*np.nonzero(np.triu((alike > -1) & ~same, 1)))
+            first, second = np.nonzero(np.triu((alike > -1) & ~same, 1))
+            return None if len(first) > CROWDED * len(m) else zip(first, second)
         alike[same] = 2  # more than any similarity: a group holds together by itself
         return [(i, j) for i, j in strongest_links(alike) if group[i] != group[j]]
 
-    def unpacked(m: pd.DataFrame) -> np.ndarray:
-        return np.frombuffer(b"".join(m["sketch"]), np.uint64).reshape(len(m), -1)
+    def found(rows: pd.DataFrame, edges: np.ndarray) -> pd.DataFrame:
+        bounds = np.r_[0, edges, len(rows)]
+        size, node = np.diff(bounds), rows["node"].to_numpy()
+        pairs, crowded = [], []
+        two = bounds[:-1][size == 2]  # most buckets have two members
+        if len(two):
+            bits, sizes, group = unpacked(rows), rows["size"].to_numpy(), rows["group"].to_numpy()
+            good = likeness(bits[two], sizes[two], bits[two + 1], sizes[two + 1], similarity) > -1
+            good &= group[two] != group[two + 1]
+            pairs += [(node[i], node[i + 1]) for i in two[good]]
+        for i in np.flatnonzero(size > 2):
+            part = rows.iloc[bounds[i]:bounds[i + 1]]
+            own, tied = part["node"].to_numpy(), links(part)
+            if tied is None:
+                crowded.append((None, None, *part[["band", "left", "right"]].iloc[0]))
+            else:
+                pairs += [(own[x], own[y]) for x, y in tied]
+        return pd.DataFrame([(min(p), max(p), None, None, None) for p in pairs] + crowded,
+                            columns=["a", "b", "band", "left", "right"]).astype(
+            {c: "Int64" for c in ("band", "left", "right")})
+
+    return by_block(members.join(sketched.select("node", "size", "sketch"), "node")).select(
+        "band", "left", "right", "own", "node", "size", "sketch", "group").mapInPandas(
+        whole_blocks(found), "a binary, b binary, band long, left int, right int").distinct()
+
+
+def by_block(members: DataFrame) -> DataFrame:
+    keys = ["band", "left", "right"]
+    return members.repartition(*keys).sortWithinPartitions(*keys)
+
+
+def whole_blocks(found: Callable[[pd.DataFrame, np.ndarray], pd.DataFrame]) -> Callable:
+    """Calls ``found`` with rows of whole blocks and the places where a new one begins."""
 
     def each(batches):
         rest = None
@@ -192,28 +223,70 @@ def compare_blocks(members: DataFrame, sketched: DataFrame, similarity: float,
         if rest is not None:
             yield found(rest, np.zeros(0, np.int64))
 
-    def found(rows: pd.DataFrame, edges: np.ndarray) -> pd.DataFrame:
-        bounds = np.r_[0, edges, len(rows)]
-        size, node = np.diff(bounds), rows["node"].to_numpy()
-        pairs = []
-        two = bounds[:-1][size == 2]  # most buckets have two members
-        if len(two):
-            bits, sizes, group = unpacked(rows), rows["size"].to_numpy(), rows["group"].to_numpy()
-            good = likeness(bits[two], sizes[two], bits[two + 1], sizes[two + 1], similarity) > -1
-            good &= group[two] != group[two + 1]
-            pairs += [(node[i], node[i + 1]) for i in two[good]]
-        for i in np.flatnonzero(size > 2):
-            part = rows.iloc[bounds[i]:bounds[i + 1]]
-            own = part["node"].to_numpy()
-            pairs += [(own[x], own[y]) for x, y in links(part)]
-        return pd.DataFrame([(min(p), max(p)) for p in pairs], columns=["a", "b"])
+    return each
+
+
+def unpacked(m: pd.DataFrame) -> np.ndarray:
+    return np.frombuffer(b"".join(m["sketch"]), np.uint64).reshape(len(m), -1)
+
+
+def estimates(m: pd.DataFrame, group: np.ndarray, similarity: float) -> np.ndarray:
+    """Estimated similarity of all pairs of a block or of two; -1 for those not in question."""
+    bits, sizes = unpacked(m), m["size"].to_numpy()
+    alike = np.full((len(m), len(m)), -1.0)
+    for i in np.flatnonzero(group != np.bincount(group).argmax()):
+        alike[i] = alike[:, i] = likeness(bits[i], sizes[i], bits, sizes, similarity)
+    own = m["own"].to_numpy()
+    if (own != own[0]).any():  # members of one block meet in a task of their own
+        alike[own[:, None] == own] = -1
+    return alike
+
+
+def joining_links(group: np.ndarray, candidates: np.ndarray, sets: list[np.ndarray],
+                  similarity: float) -> list[tuple[int, int]]:
+    """Links confirmed on full sets that tie groups together, one fewer than the groups tied."""
+    values, place = np.unique(np.concatenate(sets), return_inverse=True)
+    sizes = np.array([len(s) for s in sets])
+    starts, group, links = np.cumsum(sizes) - sizes, group.copy(), []
+    for i in range(len(sets)):
+        open_ = candidates[i] & (group != group[i])
+        if not open_.any():
+            continue
+        held = np.zeros(len(values), np.int64)
+        held[place[starts[i]:starts[i] + sizes[i]]] = 1
+        both = np.add.reduceat(held[place], starts)
+        open_ &= 100 * both >= round(100 * similarity) * (sizes[i] + sizes - both)
+        while open_.any():
+            j = int(open_.argmax())
+            links.append((i, j))
+            group[group == group[j]] = group[i]
+            open_ &= group != group[i]
+    return links
+
 
-    sorted_ = members.join(sketched.select("node", "size", "sketch"), "node").repartition(
-        "band", "left", "right").sortWithinPartitions(
-        "band", "left", "right")
-    return sorted_.select("band", "left", "right", "own", "node", "size", "sketch",
-                          "group").mapInPandas(
-        each, "a binary, b binary").distinct()
+def compare_crowded(members: DataFrame, sketched: DataFrame, texts: DataFrame,
+                    similarity: float, size: int) -> DataFrame:
+    """Confirmed links (a, b) that tie the groups of each block together.
+
+    ``members`` is as for ``compare_blocks``; their whole texts are compared.
+    """
+
+    def found(rows: pd.DataFrame, edges: np.ndarray) -> pd.DataFrame:
+        links, bounds = [], np.r_[0, edges, len(rows)]
+        for start, end in zip(bounds[:-1], bounds[1:]):
+            if start == end:
+                continue
+            m = rows.iloc[start:end]
+            group, node = pd.factorize(m["group"])[0], m["node"].to_numpy()
+            candidates = estimates(m, group, similarity) > -1
+            links += [(node[i], node[j]) for i, j in joining_links(
+                group, candidates, [shingle_set(t, size) for t in m["text"]], similarity)]
+        return pd.DataFrame([(min(p), max(p)) for p in links], columns=["a", "b"])
+
+    return by_block(
+        members.join(sketched.select("node", "size", "sketch"), "node").join(texts, "node")).select(
+        "band", "left", "right", "own", "node", "size", "sketch", "group", "text").mapInPandas(
+        whole_blocks(found), "a binary, b binary").distinct()
 
 
 def single_blocks(members: DataFrame, counts: DataFrame) -> DataFrame:
@@ -235,7 +308,7 @@ def paired_blocks(members: DataFrame) -> DataFrame:
     of its blocks. A bucket of up to ``BLOCK`` members is one block.
     """
     held = (
-        members.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n"))
+        members.groupBy("band", "group").agg(F.sum("load").alias("n"))
         .groupBy("band").agg(F.sum("n").alias("members"), F.max(F.struct("n", "group")).alias("top"))
         .where("top.n < members"))
     in_top = F.col("group") == F.col("top.group")
@@ -292,7 +365,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY,
         F.first("n_shingles").alias("size"), F.first("bands").alias("bands"),
         F.first("sketch").alias("sketch"))
     nodes = stored(nodes, "nodes")
-    banded = nodes.select("node", F.posexplode("bands").alias("place", "band"))
+    load = (1 + F.floor(F.col("size") / LONG)).alias("load")
+    banded = nodes.select("node", load, F.posexplode("bands").alias("place", "band"))
     counts = stored(banded.groupBy("band").agg(F.count(F.lit(1)).alias("members"))
                     .where("members > 1"), "buckets")
     members = stored(banded.join(counts.select("band"), "band"), "members")
@@ -303,15 +377,23 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY,
         F.first("text").alias("text")), "texts")
     early = members.where(F.col("place") < FIRST_BANDS).withColumn("group", F.col("node"))
     tried = stored(compare_blocks(single_blocks(early, counts), sketched, similarity,
-                                  across=False), "strongest")
+                                  across=False).select("a", "b"), "strongest")
     links = stored(confirm(tried, texts, similarity, size), "links")
     groups = stored(connected_components(links), "groups")
     for across in (False, True):
         grouped = members.join(groups, "node", "left").withColumn(
             "group", F.coalesce("component", "node")).drop("component")
-        pairs = stored(compare_blocks(paired_blocks(grouped), sketched, similarity, across)
-                       .join(tried, ["a", "b"], "left_anti"), "candidates")
-        more = stored(confirm(pairs, texts, similarity, size), "more_links")
+        blocks = paired_blocks(grouped)
+        compared = stored(compare_blocks(blocks, sketched, similarity, across), "compared")
+        pairs = compared.where("a is not null").select("a", "b").join(
+            tried, ["a", "b"], "left_anti")
+        more = confirm(pairs, texts, similarity, size)
+        crowded = compared.where("a is null").select("band", "left", "right")
+        if not crowded.isEmpty():
+            more = more.unionByName(compare_crowded(
+                blocks.join(crowded, ["band", "left", "right"], "left_semi"), sketched, texts,
+                similarity, size))
+        more = stored(more, "more_links")
         tried = tried.unionByName(pairs)
         if not more.isEmpty():
             groups = stored(join_components(groups, more), "groups")

@@ -82,13 +82,35 @@ def test_many_near_copies_in_small_blocks(spark, monkeypatch):
     assert {r["component_id"] for r in near.near_duplicates(docs).collect()} == {100}
 
 
+def test_crowded_blocks_return_links_between_groups_only(spark, monkeypatch):
+    """One bucket of alike texts: most pairs are just too different, a few are close enough."""
+    rng = np.random.default_rng(8)
+    base = [f"w{i}" for i in range(1200)]
+    texts = []
+    for i in range(120):
+        words = list(base)
+        for j in rng.choice(240, 20, replace=False) * 5:
+            words[j] = f"new{i}x{j}"
+        texts.append(" ".join(words))
+    for i in range(0, 40, 4):
+        texts.append(texts[i].replace("w1199", "end"))
+    rows = [{"doc_id": i, "text": t} for i, t in enumerate(texts)]
+    docs, sizes = spark.createDataFrame(rows), []
+    whole = near.compare_crowded
+    monkeypatch.setattr(near, "compare_crowded", lambda *args: [
+        found := whole(*args), sizes.append((args[0].count(), found.count()))][0])
+    got = by_id(near.near_duplicates(docs), "component_id")
+    assert got == {k: (v[1],) for k, v in plain.near_groups(rows).items()}
+    assert sizes and all(links < members for members, links in sizes)
+
+
 def test_paired_blocks_let_all_groups_meet(spark, monkeypatch):
     """A large group's own blocks aren't paired, yet its members meet all others."""
     monkeypatch.setattr(near, "BLOCK", 10)
     group = {i: "large" if i < 60 else f"small {i % 4}" for i in range(95)}
     members = spark.createDataFrame(
         [(1, i, g) for i, g in group.items()] + [(2, i, "large") for i in range(30)],
-        "band long, node long, group string")
+        "band long, node long, group string").withColumn("load", F.lit(1))
     tasks, copies = {}, 0
     for r in near.paired_blocks(members).collect():
         assert r["band"] == 1  # the other bucket holds one group only
