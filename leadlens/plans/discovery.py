@@ -12,7 +12,7 @@ from leadlens.functions.time import as_datetime, ts_ntz
 from leadlens.operators.sessions import ordered_positions
 from leadlens.operators.topk import top_k
 from leadlens.plans.warehouse import dedupe_stages
-from leadlens.sources.tables import ALL_TABLES, Tables
+from leadlens.sources.tables import DAILY_TABLES, Tables
 
 COVERAGE_TABLES = ("leads", "lead_applications", "application_accepts", "application_stages",
                    "pings", "affiliates")
@@ -242,11 +242,11 @@ def journey_paths_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_profile_job(spark: SparkSession, root: str) -> DataFrame:
-    return table_profile(_tables(spark, root, ALL_TABLES))
+    return table_profile(_tables(spark, root, DAILY_TABLES))
 
 
 def classify_columns_job(spark: SparkSession, root: str) -> DataFrame:
-    return classify_columns(column_catalog(spark, _tables(spark, root, ALL_TABLES)))
+    return classify_columns(column_catalog(spark, _tables(spark, root, DAILY_TABLES)))
 
 
 def json_shape_job(spark: SparkSession, root: str) -> DataFrame:

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from leadlens.constants import TEST_AFFILIATES
 from leadlens.functions.bands import (CATEGORICAL_METRICS, ENTITY_CATEGORICALS, INCOME_METRIC,
                                       NUMERIC_METRICS, UNKNOWN, band_by_metric, metric_fields)
-from leadlens.functions.cast import try_cast
+from leadlens.functions.cast import as_number
 from leadlens.functions.stats import assess_rate, assess_shift, ratio
 from leadlens.operators.topk import top_k
 from leadlens.plans.pings import in_window, not_test_lender, pings_by_pair
 from leadlens.plans.reports import not_test_affiliate
 from leadlens.sources.reports import affiliate_rows, tier_rows
+from leadlens.sources.store import computed_once
 from leadlens.sources.tables import Tables
 
 AS_OF = "2026-12-01"
@@ -70,7 +71,7 @@ def _raw_entries(rec: Column, categoricals) -> list[Column]:
 
 def _banded(entries: DataFrame, keys) -> DataFrame:
     """Adds band and band_order: numeric bands by edge, categoricals as their text."""
-    b = band_by_metric(F.col("metric"), try_cast(F.col("text"), "double"))
+    b = band_by_metric(F.col("metric"), as_number(F.col("text")))
     return entries.select(
         *keys, "metric", "present",
         F.when(F.col("numeric"), b["band"]).otherwise(category_text(F.col("text"))).alias("band"),
@@ -126,6 +127,7 @@ def quality_histogram(rows: DataFrame) -> DataFrame:
     entries = _entries(scoped, ["business_date"], CATEGORICAL_METRICS)
     counted = entries.groupBy("business_date", "metric", "present", "band", "result").agg(
         F.min("band_order").alias("band_order"), F.count("*").alias("n"))
+    counted = computed_once(counted, "quality_counts")
     value = F.when(F.col("present") & (F.col("band") != UNKNOWN), F.col("band")).otherwise(
         F.lit("\u0000missing"))
     capped = (counted.where(F.col("present"))
@@ -169,6 +171,7 @@ def quality_by_entity(rows: DataFrame, fetches: DataFrame) -> DataFrame:
     entries = _entries(keyed, keys, ENTITY_CATEGORICALS).where("present")
     counts = (entries.groupBy(*keys, "metric", "band", "result")
                      .agg(F.min("band_order").alias("band_order"), F.count("*").alias("n")))
+    counts = computed_once(counts, "entity_quality_counts")
     # Distinct values per (entity, day, metric) read off the aggregate; the cap only
     # applies to the two categoricals.
     values = _distinct_counts(counts, [*keys, "metric"], F.col("band"), "_v")

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from leadlens.session import run_folder
+
 
 def new_run_id() -> str:
     """Sortable, unique run id."""
@@ -94,5 +96,12 @@ def read_keys(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame
     return data.join(current, [*keys, "run"], "left_semi").drop("run")
 
 
+def computed_once(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` to a folder of this run and reads it back, for plans that use it often."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def exists(spark: SparkSession, table: str) -> bool:
     return _read_commits(spark, table) is not None

@@ -11,6 +11,8 @@ WAREHOUSE_TABLES = ("leads", "lead_applications", "application_stages", "applica
 SERVICE_TABLES = ("pings", "quality_rows", "portal_activity", "portal_sign_ins", "lender_tiers",
                   "tier_mapping_edits", "report_fetches", "range_fetches")
 ALL_TABLES = WAREHOUSE_TABLES + SERVICE_TABLES
+# Tables with single days or no dates; reports of whole spans repeat their columns.
+DAILY_TABLES = tuple(t for t in ALL_TABLES if t != "range_fetches")
 
 
 def table_path(root: str, name: str) -> str:

@@ -175,3 +175,19 @@ def test_quality_lift_equals_brute_force(spark, sf):
     for k, (n, lift) in want.items():
         assert got[k][0] == n
         assert (lift is None and got[k][1] is None) or math.isclose(got[k][1], lift, abs_tol=1e-9)
+
+
+def test_only_numbers_are_banded(spark):
+    """Text that a plain cast would take for a number is unreadable."""
+    texts = ["5", " 5.0 ", "5d", "1f", "NaN", "Infinity", "", "five", "+1e1", ".5", "0x5"]
+    rows = spark.createDataFrame(
+        [(i, '{"TotalDishonours": "%s"}' % t) for i, t in enumerate(texts)],
+        "quality_id bigint, record string")
+    got = {r["quality_id"]: r["band"] for r in q.band_metrics(rows).collect()}
+    assert [got[i] for i in range(len(texts))] == [
+        "3-5", "3-5", *["unknown"] * 6, "6-10", "0", "unknown"]
+
+
+def test_records_are_parsed_once(spark, sf, capsys):
+    q.quality_histogram_job(spark, sf).explain()
+    assert "quality_rows" not in capsys.readouterr().out  # only the stored counts are read
