@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from leadlens.constants import TEST_AFFILIATES, TEST_LENDERS
 from leadlens.functions.stats import AMOUNT_DROP, assess_rate, change, enough, ratio
 from leadlens.functions.time import as_date
-from leadlens.operators.topk import top_k
 from leadlens.plans.pings import in_window, not_test_lender, pings_by_pair, recent_pings
-from leadlens.plans.quality import axis_positions, buyer_mix_trend, quality_by_entity
-from leadlens.plans.reports import lender_rollup, resolved_lender
+from leadlens.plans.quality import axis_positions
+from leadlens.plans.reports import lender_rollup
 from leadlens.plans.warehouse import clean_text
 from leadlens.sources.reports import affiliate_rows, tier_rows
 from leadlens.sources.tables import Tables
@@ -136,6 +135,11 @@ def pair_days(by_pair: DataFrame, as_of=AS_OF, days: int = DAYS) -> DataFrame:
 
 def pair_drilldown(by_pair: DataFrame, as_of=AS_OF, days: int = DAYS) -> DataFrame:
     """Per (lender, affiliate): volumes, share of the lender's sales, pace and acceptance call."""
+    return pair_trends(by_pair, as_of, days).drop("enough")
+
+
+def pair_trends(by_pair: DataFrame, as_of=AS_OF, days: int = DAYS) -> DataFrame:
+    """``pair_drilldown``, and whether a pair has enough pings to judge its change."""
     daily = pair_days(by_pair, as_of, days)
     axis = axis_positions(daily)
     sums = _split_sums(daily.join(F.broadcast(axis), "business_date"),
@@ -156,7 +160,7 @@ def pair_drilldown(by_pair: DataFrame, as_of=AS_OF, days: int = DAYS) -> DataFra
         (F.col("sold__recent") / RECENT).alias("sold_pace"),
         (F.col("sold__all") >= 10).alias("pace_trendable"),
         a["current"].alias("current"), a["baseline"].alias("baseline"),
-        a["change"].alias("change"), a["flag"].alias("flag"))
+        a["change"].alias("change"), a["flag"].alias("flag"), a["enough"].alias("enough"))
 
 
 def paid_days(rows: DataFrame, as_of=AS_OF, days: int = DAYS) -> DataFrame:
@@ -314,79 +318,6 @@ def lender_weeks(rows: DataFrame, tiers: DataFrame, today=TODAY, weeks: int = 4)
         F.when(prior != 0, last / prior - 1).alias("revenue_change"))
 
 
-DIGEST_SCHEMA = ("section string, rank int, lender_id int, entity_id int, label string, "
-                 "measure string, value double, change double")
-
-
-def _digest(df: DataFrame, section: str, **cols) -> DataFrame:
-    base = {"rank": F.lit(None).cast("int"), "lender_id": F.lit(None).cast("int"),
-            "entity_id": F.lit(None).cast("int"), "label": F.lit(None).cast("string"),
-            "measure": F.lit(None).cast("string"), "value": F.lit(None).cast("double"),
-            "change": F.lit(None).cast("double")}
-    base.update(cols)
-    return df.select(F.lit(section).alias("section"),
-                     *[base[c].cast(t).alias(c) for c, t in
-                       (("rank", "int"), ("lender_id", "int"), ("entity_id", "int"),
-                        ("label", "string"), ("measure", "string"), ("value", "double"),
-                        ("change", "double"))])
-
-
-def buyer_digest(trends: DataFrame, pairs: DataFrame, mix: DataFrame, weeks: DataFrame,
-                 rollup: DataFrame, tier_totals: DataFrame, brands: DataFrame) -> DataFrame:
-    """The lender movers digest as one long table of sections."""
-    revenue = rollup.groupBy("lender_id").agg(F.sum("revenue").alias("revenue"))
-    named = brands.select("lender_id", F.col("brand").alias("_brand"))
-    flagged = trends.where(F.col("flag") & F.col("trendable")).select("lender_id").distinct()
-    top_tiers = (tier_totals.join(flagged, "lender_id", "left_semi")
-                 .withColumn("rank", F.row_number().over(
-                     Window.partitionBy("lender_id").orderBy(F.desc("revenue"),
-                                                             F.asc("lender_tier_id"))))
-                 .where(F.col("rank") <= 4))
-    acc = (trends.where(F.col("measure") == "acceptance").join(revenue, "lender_id", "left")
-           .join(flagged, "lender_id", "left_anti")
-           .withColumn("_impact", F.abs(F.coalesce(F.col("change"), F.lit(0.0))
-                                        * F.coalesce(F.col("revenue"), F.lit(0.0)))))
-    movers = top_k(acc.where(F.col("_impact") > 0), 8, [F.desc("_impact"), F.asc("lender_id")])
-    moved = pairs.where(F.col("flag") | (F.coalesce(F.abs(F.col("change")) >= 0.25, F.lit(False))
-                                         & F.col("pace_trendable")))
-    pair_top = top_k(moved, 20, [F.desc("value"), F.asc("lender_id"), F.asc("affiliate_id")])
-    shifts = mix.where((F.col("buyer_kind") == "lender") & (F.col("shift") != 0))
-    last = (weeks.withColumn("_last_week", F.max("week").over(Window.partitionBy()))
-                 .where(F.col("week") == F.col("_last_week")))
-    falls = top_k(last.where(F.col("revenue_change") < 0), 10,
-                  [F.asc("revenue_change"), F.asc_nulls_first("lender_id")])
-    rises = top_k(last.where(F.col("revenue_change") > 0), 5,
-                  [F.desc("revenue_change"), F.asc_nulls_first("lender_id")])
-    parts = [
-        _digest(trends.where(F.col("flag") & F.col("trendable")), "flagged_lender",
-                lender_id=F.col("lender_id"), measure=F.col("measure"),
-                value=F.col("current"), change=F.col("change")),
-        _digest(top_tiers, "flagged_lender_tier", rank=F.col("rank"), lender_id=F.col("lender_id"),
-                entity_id=F.col("lender_tier_id"), measure=F.lit("revenue"),
-                value=F.col("revenue")),
-        _digest(movers, "acceptance_mover", rank=F.col("rank"), lender_id=F.col("lender_id"),
-                measure=F.lit("acceptance"), value=F.col("current"), change=F.col("change")),
-        _digest(pair_top, "pair_mover", rank=F.col("rank"), lender_id=F.col("lender_id"),
-                entity_id=F.col("affiliate_id"), measure=F.lit("acceptance"),
-                value=F.col("value").cast("double"), change=F.col("change")),
-        _digest(shifts, "mix_shift", lender_id=F.col("buyer_id"),
-                label=F.concat_ws(": ", F.col("metric"), F.col("band")),
-                measure=F.lit("share"), value=F.col("last_point"), change=F.col("change")),
-        _digest(falls, "weekly_fall", rank=F.col("rank"), lender_id=F.col("lender_id"),
-                measure=F.lit("revenue"), value=F.col("revenue"),
-                change=F.col("revenue_change")),
-        _digest(rises, "weekly_rise", rank=F.col("rank"), lender_id=F.col("lender_id"),
-                measure=F.lit("revenue"), value=F.col("revenue"),
-                change=F.col("revenue_change")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return (out.join(named, "lender_id", "left")
-               .select("section", "rank", "lender_id", "entity_id",
-                       F.coalesce("label", "_brand").alias("label"), "measure", "value", "change"))
-
-
 # ---------------------------------------------------------------- jobs over a table folder
 
 def lender_trends_job(spark: SparkSession, root: str) -> DataFrame:
@@ -420,18 +351,3 @@ def tier_events_job(spark: SparkSession, root: str) -> DataFrame:
 def lender_weeks_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return lender_weeks(tier_rows(t.report_fetches), t.lender_tiers)
-
-
-def buyer_digest_job(spark: SparkSession, root: str) -> DataFrame:
-    from leadlens.plans.mapping import consensus_profile, resolve_mapping, tier_mapping_admin
-    t = Tables(spark, root)
-    rows = tier_rows(t.report_fetches)
-    rollup = lender_rollup(rows, t.lender_tiers)
-    tier_totals = (resolved_lender(in_window(rows), t.lender_tiers)
-                   .groupBy("lender_id", "lender_tier_id").agg(F.sum("revenue").alias("revenue")))
-    mapping = tier_mapping_admin(t.tier_mapping_edits, t.lender_tiers)[1]
-    brands = consensus_profile(resolve_mapping(t.lender_tiers, mapping))
-    return buyer_digest(lender_trends(rollup), pair_drilldown(pings_by_pair(t.pings)),
-                        buyer_mix_trend(quality_by_entity(t.quality_rows, t.report_fetches),
-                                        t.lender_tiers),
-                        lender_weeks(rows, t.lender_tiers), rollup, tier_totals, brands)
