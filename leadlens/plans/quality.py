@@ -6,7 +6,6 @@ map, so an absent field (no row) and an explicit null ('unknown') stay apart.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from leadlens.functions.bands import (CATEGORICAL_METRICS, ENTITY_CATEGORICALS,
 from leadlens.functions.cast import as_number
 from leadlens.functions.stats import assess_rate, assess_shift, ratio
 from leadlens.operators.topk import top_k
-from leadlens.plans.pings import in_window, not_test_lender, pings_by_pair
+from leadlens.plans.pings import in_window, not_test_lender, pings_by_pair, recent_pings
 from leadlens.plans.reports import not_test_affiliate
 from leadlens.sources.reports import affiliate_rows, tier_rows
 from leadlens.sources.store import computed_once
@@ -465,7 +464,7 @@ def expected_rate_job(spark: SparkSession, root: str) -> DataFrame:
 
 def scorecard_job(spark: SparkSession, root: str) -> DataFrame:
     t, by_entity, members, rates = _rates(spark, root)
-    return scorecard(affiliate_rows(t.report_fetches), pings_by_pair(t.pings),
+    return scorecard(affiliate_rows(t.report_fetches), pings_by_pair(recent_pings(t.pings, AS_OF, DAYS)),
                      expected_rate(by_entity, members, rates), t.affiliates)
 
 

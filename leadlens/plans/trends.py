@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlens.constants import TEST_AFFILIATES, TEST_LENDERS
-from leadlens.functions.stats import AMOUNT_DROP, assess_rate, change, enough, ratio
+from leadlens.functions.stats import AMOUNT_DROP, assess_rate, ratio
 from leadlens.functions.time import as_date
 from leadlens.plans.pings import in_window, not_test_lender, pings_by_pair, recent_pings
 from leadlens.plans.quality import axis_positions
