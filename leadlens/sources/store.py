@@ -15,7 +15,7 @@ import os
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -86,13 +86,28 @@ def replace_keys(df: DataFrame, table: str, keys: Sequence[str], replaced: DataF
     return run
 
 
-def read_keys(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
-    """Current rows of a key-partitioned table: per key, the rows of its newest run."""
+def read_keys(spark: SparkSession, table: str, keys: Sequence[str], where: Column | None = None,
+              before: str | None = None) -> DataFrame:
+    """Current rows of a key-partitioned table: per key, the rows of its newest run.
+
+    ``where``, a condition on the keys, limits the read to the runs that hold such keys;
+    superseded runs are never opened. ``before`` reads the table as it was when the run of
+    that id began.
+    """
     commits = _read_commits(spark, table)
     if commits is None:
         raise FileNotFoundError(f"no committed rows in {table}")
+    every = commits
+    if before is not None:
+        commits = commits.where(F.col("run") < before)
+    if where is not None:
+        commits = commits.where(where)
     current = commits.groupBy(*keys).agg(F.max("run").alias("run"))
-    data = spark.read.option("basePath", _data_path(table)).parquet(f"{_data_path(table)}/run=*")
+    runs = [r.run for r in current.select("run").distinct().collect()]
+    # Without a run to read, any one still tells the columns.
+    opened = runs or [every.agg(F.min("run")).first()[0]]
+    data = spark.read.option("basePath", _data_path(table)).parquet(
+        *[f"{_data_path(table)}/run={run}" for run in opened])
     return data.join(current, [*keys, "run"], "left_semi").drop("run")
 
 
@@ -105,3 +120,11 @@ def computed_once(df: DataFrame, name: str) -> DataFrame:
 
 def exists(spark: SparkSession, table: str) -> bool:
     return _read_commits(spark, table) is not None
+
+
+def exists_path(spark: SparkSession, path: str) -> bool:
+    """Whether a folder of Parquet files is there."""
+    try:
+        return bool(spark.read.parquet(path).columns)
+    except AnalysisException:
+        return False

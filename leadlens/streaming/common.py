@@ -9,13 +9,15 @@ from the checkpoint) rewrites the same result: nothing is lost or repeated.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leadlens.sources.store import exists, read_keys, replace_keys
+from leadlens.sources.store import exists, exists_path, new_run_id, read_keys, replace_keys
 
 
 def table_glob(root: str, name: str) -> str:
@@ -66,4 +68,31 @@ def append_new(batch: DataFrame, table: str, key: str, epoch_id: int) -> DataFra
     fresh = fresh.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
     replace_keys(fresh, table, ["epoch"],
                  spark.createDataFrame([(epoch_id,)], "epoch bigint"))
-    return read_keys(spark, table, ["epoch"]).where(F.col("epoch") == epoch_id).drop("epoch")
+    return read_keys(spark, table, ["epoch"], F.col("epoch") == epoch_id).drop("epoch")
+
+
+@dataclass(frozen=True)
+class Epoch:
+    """When a batch began, and the stream's clock before and after it."""
+    run: str
+    clock_before: dt.datetime | None
+    clock: dt.datetime | None
+
+
+def begin_epoch(spark: SparkSession, table: str, epoch_id: int, newest: dt.datetime | None) -> Epoch:
+    """Notes the start of a batch whose newest event is ``newest``.
+
+    The stream's clock is the newest event time of all batches so far. A replayed epoch
+    gets back its first start, so tables read as of that run show none of what the
+    interrupted attempt wrote.
+    """
+    schema = "epoch bigint, run string, clock timestamp_ntz"
+    noted = spark.read.schema(schema).parquet(table).collect() if exists_path(spark, table) else []
+    earlier = [r.clock for r in noted if r.epoch < epoch_id and r.clock]
+    starts = [r.run for r in noted if r.epoch == epoch_id]
+    before = max(earlier, default=None)
+    clock = max([*earlier, *([newest] if newest else [])], default=None)
+    if not starts:
+        starts = [new_run_id()]
+        spark.createDataFrame([(epoch_id, starts[0], clock)], schema).write.mode("append").parquet(table)
+    return Epoch(min(starts), before, clock)

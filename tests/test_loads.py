@@ -74,3 +74,40 @@ def test_model_build_and_validation(spark, sf):
     checks = {r.seq: r for r in w.validate_model_job(spark, sf).collect()}
     assert sorted(checks) == list(range(1, 15))
     assert checks[3].result == "PASS" and checks[13].result == "PASS" and checks[11].result == "INFO"
+
+
+def test_load_in_ranges_resumes_after_the_last_finished_one(spark, tmp_out, monkeypatch):
+    src = spark.range(1, 101).select(F.col("id"), F.lit("x").alias("v"))
+    src = src.unionByName(src.where("id = 40"))  # a repeated row
+    target, stored = f"{tmp_out}/events", []
+    real = ld._store_mark
+
+    def stop_in_third(spark, target, run, mark, rows):
+        if len(stored) == 2:
+            raise RuntimeError("stopped")
+        stored.append(mark)
+        real(spark, target, run, mark, rows)
+
+    monkeypatch.setattr(ld, "_store_mark", stop_in_third)
+    with pytest.raises(RuntimeError):
+        ld.incremental_load(src, target, "id", 21)
+    monkeypatch.undo()
+    assert ld.current_mark(spark, target) == stored[1] < 100
+    rows, batches, mark = ld.incremental_load(src, target, "id", 21)
+    assert mark == 100 and rows == src.where(F.col("id") > stored[1]).count() and batches >= 3
+    assert ld.read_incremental(spark, target).distinct().count() == 100
+    assert ld.incremental_load(src, target, "id", 21) == (0, 0, 100)
+
+
+def test_reading_one_day_opens_its_files_only(spark, tmp_out):
+    def runs(df):
+        return {part for f in df.inputFiles() for part in f.split("/") if part.startswith("run=")}
+
+    table = f"{tmp_out}/days"
+    for day in (1, 2, 1):
+        rows = spark.createDataFrame([(day, "x")], "day int, v string")
+        store.replace_keys(rows, table, ["day"], rows)
+    assert len(runs(store.read_keys(spark, table, ["day"]))) == 2
+    one = store.read_keys(spark, table, ["day"], F.col("day") == 2)
+    assert [r.day for r in one.collect()] == [2] and len(runs(one)) == 1
+    assert store.read_keys(spark, table, ["day"], F.col("day") == 9).count() == 0

@@ -103,3 +103,37 @@ def test_late_views_join_their_sessions(spark, odd, tmp_out):
     landed = spark.read.parquet(f"{landing}/*")
     got, want = sportal.stored_sessions(spark, store), portal.sessionize(landed)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def _views(spark, rows):
+    return spark.createDataFrame(rows, "activity_id long, username string, path string, t string").select(
+        "activity_id", "username", "path", F.concat(F.lit("2026-11-01 "), "t").cast("timestamp_ntz").alias("at"))
+
+
+def _closings(spark, store):
+    return sorted((r.epoch, r.username, r.started.strftime("%H:%M"), r.last.strftime("%H:%M"), r.views,
+                   ",".join(r.pages), r.change) for r in sportal.session_closings(spark, store).collect())
+
+
+def test_sessions_close_once_and_late_views_correct_them(spark, tmp_out):
+    store = f"{tmp_out}/closing"
+    batches = [
+        [(1, "ann", "/a", "10:00"), (2, "ann", "/b", "10:15"), (3, "bob", "/a", "10:20")],
+        [(4, "cat", "/a", "10:31")],                                # ann is quiet for 16 minutes
+        [(5, "ann", "/c", "10:05"), (6, "cat", "/a", "10:36")],     # late, inside ann's session
+        [(7, "ann", "/d", "09:50"), (8, "ann", "/a", "11:00")],     # late, an earlier start
+    ]
+    expected = [(1, "ann", "10:00", "10:15", 2, "/a,/b", "closed"),
+                (2, "ann", "10:00", "10:15", 3, "/a,/c,/b", "corrected"),
+                (2, "bob", "10:20", "10:20", 1, "/a", "closed"),
+                (3, "ann", "09:50", "10:15", 4, "/d,/a,/c,/b", "closed"),
+                (3, "ann", "10:00", "10:15", 3, "/a,/c,/b", "withdrawn"),
+                (3, "cat", "10:31", "10:36", 2, "/a", "closed")]
+    for epoch, rows in enumerate(batches):
+        sportal.sessions_batch(_views(spark, rows), epoch, store)
+    assert _closings(spark, store) == expected
+    # The last epoch again, as after a stop before its end was noted.
+    sportal.sessions_batch(_views(spark, batches[-1]), len(batches) - 1, store)
+    assert _closings(spark, store) == expected
+    everything = _views(spark, [row for rows in batches for row in rows])
+    _same(sportal.stored_sessions(spark, store), portal.sessionize(everything))
