@@ -6,8 +6,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from leadlens.plans import portal, warehouse
-from leadlens.plans.pings import live_hours
-from leadlens.streaming import live, portal as sportal, stages
+from leadlens.plans.pings import hourly_filtered, hourly_sales, live_hours
+from leadlens.sources.reports import report_of_record
+from leadlens.streaming import live, market, portal as sportal, stages
 
 
 def land_in_files(df, order, folder, parts, which=None):
@@ -137,3 +138,28 @@ def test_sessions_close_once_and_late_views_correct_them(spark, tmp_out):
     assert _closings(spark, store) == expected
     everything = _views(spark, [row for rows in batches for row in rows])
     _same(sportal.stored_sessions(spark, store), portal.sessionize(everything))
+
+
+def test_market_streams_equal_batch_and_never_wait(spark, odd, tmp_out):
+    """Pings land late first and restart half way; reports come afterwards."""
+    pings = spark.read.parquet(f"{odd}/pings.parquet")
+    fetches = spark.read.parquet(f"{odd}/report_fetches.parquet")
+    landing, store = _landing(tmp_out, "market"), f"{tmp_out}/market"
+    for parts in ([2], [1]):
+        land_in_files(pings, ["id"], landing, 2, which=parts)
+        market.stream_market_pings(spark, f"{landing}/*/*.parquet", pings.schema, store)
+    sales = ["business_date", "hour", "affiliate_id", "lender_id", "lender_tier_id", "reached", "sold", "value"]
+    got = market.market_days(spark, store)
+    _same(got.where("section = 'sale'").select(*sales), hourly_sales(pings).select(*sales))
+    assert got.where("final or section = 'money'").count() == 0
+
+    landing = _landing(tmp_out, "market_reports")
+    for parts in ([2], [1]):  # complete reports are in either half
+        land_in_files(fetches, ["fetched_at", "fetch_id"], landing, 2, which=parts)
+        market.stream_market_reports(spark, f"{landing}/*/*.parquet", fetches.schema, store)
+    got = market.market_days(spark, store)
+    money = ["business_date", "source", "received", "final"]
+    _same(got.where("section = 'money'").select(*money), market.population_money(fetches).select(*money))
+    done = report_of_record(fetches.where("kind = 'lender_results'")).where("complete").select("business_date")
+    _same(got.where("section = 'filtered' and final").select("business_date", "hour", "filtered"),
+          hourly_filtered(pings).join(done, "business_date").select("business_date", "hour", "filtered"))
