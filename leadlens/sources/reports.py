@@ -176,7 +176,7 @@ def latest_ok_body(fetches: DataFrame, kind: str) -> DataFrame:
     return ok.join(F.broadcast(latest), F.col("fetch_id") == F.col("_s.fetch_id")).select("body")
 
 
-def _elements(body: Column, fields) -> Column:
+def lookup_elements(body: Column, fields) -> Column:
     """Array elements of a bare array, or of an object's ``Items``."""
     element = _text_struct(fields)
     bare = F.from_json(body, T.ArrayType(element))
@@ -188,12 +188,22 @@ def _is_true(col: Column) -> Column:
     return F.coalesce(F.lower(F.trim(col)) == "true", F.lit(False))
 
 
+# The only fields ever read from the lookups; the rest, credentials among them, stay in the body.
+TIER_LOOKUP_FIELDS = ("Id", "Name", "DisplayName", "LenderId", "LenderName", "Code", "Price", "IsActive")
+AFFILIATE_LOOKUP_FIELDS = ("Id", "Name", "GroupName", "IsInternalSource", "IsActive", "IsDeleted",
+                           "CommissionType", "CommissionValue")
+
+
 def tier_lookup(fetches: DataFrame) -> DataFrame:
     """Tier lookup snapshot: naming, lender, price and activity fields only."""
-    fields = ["Id", "Name", "DisplayName", "LenderId", "LenderName", "Code", "Price", "IsActive"]
-    rows = latest_ok_body(fetches, "lookup_tiers").select(
-        F.explode(_elements(F.col("body"), fields)).alias("e"))
+    return tier_elements(latest_ok_body(fetches, "lookup_tiers").select(
+        F.explode(lookup_elements(F.col("body"), TIER_LOOKUP_FIELDS)).alias("e")))
+
+
+def tier_elements(rows: DataFrame, *keep: str) -> DataFrame:
+    """The tiers in ``e``, beside the columns to keep."""
     return rows.select(
+        *keep,
         F.coalesce(try_cast(try_cast("e.Id", "double"), "int"), F.lit(0)).alias("id"),
         F.coalesce(F.nullif(F.col("e.Name"), F.lit("")), F.col("e.DisplayName")).alias("name"),
         F.coalesce(try_cast(try_cast("e.LenderId", "double"), "int"), F.lit(0))
@@ -205,11 +215,14 @@ def tier_lookup(fetches: DataFrame) -> DataFrame:
 
 def affiliate_lookup(fetches: DataFrame) -> DataFrame:
     """Affiliate lookup snapshot; credentials and any unlisted field are never read out."""
-    fields = ["Id", "Name", "GroupName", "IsInternalSource", "IsActive", "IsDeleted",
-              "CommissionType", "CommissionValue"]
-    rows = latest_ok_body(fetches, "lookup_affiliates").select(
-        F.explode(_elements(F.col("body"), fields)).alias("e"))
+    return affiliate_elements(latest_ok_body(fetches, "lookup_affiliates").select(
+        F.explode(lookup_elements(F.col("body"), AFFILIATE_LOOKUP_FIELDS)).alias("e")))
+
+
+def affiliate_elements(rows: DataFrame, *keep: str) -> DataFrame:
+    """The affiliates in ``e``, beside the columns to keep."""
     return rows.select(
+        *keep,
         try_cast(try_cast("e.Id", "double"), "int").alias("id"),
         F.col("e.Name").alias("name"), F.col("e.GroupName").alias("group_name"),
         _is_true(F.col("e.IsInternalSource")).alias("is_internal"),
