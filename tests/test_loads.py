@@ -99,6 +99,13 @@ def test_load_in_ranges_resumes_after_the_last_finished_one(spark, tmp_out, monk
     assert ld.incremental_load(src, target, "id", 21) == (0, 0, 100)
 
 
+def test_large_load_reads_its_source_a_bounded_number_of_times(spark, tmp_out):
+    src = spark.range(1, 1001)
+    assert len(ld.key_ranges(src, "id", -1, 10)) <= ld.MOST_RANGES
+    assert ld.incremental_load(src, f"{tmp_out}/events", "id", 10) == (1000, 100, 1000)
+    assert ld.read_incremental(spark, f"{tmp_out}/events").distinct().count() == 1000
+
+
 def test_reading_one_day_opens_its_files_only(spark, tmp_out):
     def runs(df):
         return {part for f in df.inputFiles() for part in f.split("/") if part.startswith("run=")}
