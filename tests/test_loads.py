@@ -106,6 +106,19 @@ def test_large_load_reads_its_source_a_bounded_number_of_times(spark, tmp_out):
     assert ld.read_incremental(spark, f"{tmp_out}/events").distinct().count() == 1000
 
 
+def test_summaries_come_from_the_stored_facts(spark, sf, tmp_out, monkeypatch):
+    read = {}
+    real = w.summary_tables
+
+    def noted(staging, model):
+        read.update({name: rows.inputFiles() for name, rows in model.items()})
+        return real(staging, model)
+
+    monkeypatch.setattr(w, "summary_tables", noted)
+    w.build_model(spark, w.governed_staging(spark, sf), f"{tmp_out}/model")
+    assert read["stage_fact"] and all("/model/stage_fact/" in f for f in read["stage_fact"])
+
+
 def test_reading_one_day_opens_its_files_only(spark, tmp_out):
     def runs(df):
         return {part for f in df.inputFiles() for part in f.split("/") if part.startswith("run=")}
