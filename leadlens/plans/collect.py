@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from leadlens.constants import DAILY_KINDS
 from leadlens.plans.checks import missing_partitions
-from leadlens.plans.pings import (hourly_filtered, hourly_leads, hourly_sales, ping_day_totals,
-                                  pings_by_affiliate, pings_by_pair, pings_by_tier)
+from leadlens.plans.pings import (clean_pings, hourly_filtered, hourly_leads, hourly_sales,
+                                  ping_day_totals, pings_by_affiliate, pings_by_pair, pings_by_tier)
 from leadlens.plans.quality import quality_by_entity, quality_histogram
 from leadlens.sources.reports import affiliate_report, tier_report
-from leadlens.sources.store import exists, read_keys, replace_keys
+from leadlens.sources.store import computed_once, exists, read_keys, replace_keys
 from leadlens.sources.tables import Tables
 
 LEDGER_SCHEMA = ("business_date date, kind string, status string, detail string, ms bigint, "
@@ -74,7 +74,7 @@ def _rollups(inputs: dict[str, DataFrame], kind: str) -> dict[str, tuple[DataFra
         return {"affiliate_day": (r.where(F.col("row_kind") == "affiliate"), keys),
                 "affiliate_totals_day": (r.where(F.col("row_kind") == "totals"), keys)}
     if kind == "lender_results":
-        p = inputs["pings"]
+        p = computed_once(clean_pings(inputs["pings"]), "clean_pings")
         return {"lender_result_day": (pings_by_tier(p), ["business_date"]),
                 "lender_result_meta": (ping_day_totals(p), ["business_date"]),
                 "affiliate_result_day": (pings_by_affiliate(p), ["business_date"]),
@@ -90,7 +90,7 @@ def _rollups(inputs: dict[str, DataFrame], kind: str) -> dict[str, tuple[DataFra
                 "quality_meta": (meta, ["business_date"])}
     if kind in PARENTS:
         entity = "affiliate" if kind == "quality_affiliates" else "tier"
-        q = quality_by_entity(inputs["quality_rows"], f).where(F.col("entity_kind") == entity)
+        q = quality_by_entity(inputs["quality_rows"].where(F.col("scope") == entity), f)
         return {f"quality_{entity}_day": (q, ["business_date"])}
     raise ValueError(f"unknown report kind: {kind}")
 
