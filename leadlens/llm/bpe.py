@@ -267,10 +267,19 @@ def decode_texts(ids: Column, encoder: Broadcast) -> Column:
 
 
 def round_trip(docs: DataFrame, path: str) -> DataFrame:
-    """doc_id, ids and decoded for each row, with the vocabulary file at ``path``."""
+    """doc_id, ids and decoded for each row, with the vocabulary file at ``path``.
+
+    One function returns both: of two chained ones, Spark would run the first twice.
+    """
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(path))
-    return docs.select("doc_id", encode_texts(F.col("text"), encoder).alias("ids")).withColumn(
-        "decoded", decode_texts(F.col("ids"), encoder))
+
+    @F.pandas_udf("ids binary, decoded string")
+    def encode_and_decode(texts: pd.Series) -> pd.DataFrame:
+        ids = texts.fillna("").map(encoder.value.encode)
+        return pd.DataFrame({"ids": ids, "decoded": ids.map(encoder.value.decode)})
+
+    return docs.select("doc_id", encode_and_decode("text").alias("both")).select(
+        "doc_id", "both.ids", "both.decoded")
 
 
 def token_digests_job(spark: SparkSession, root: str) -> DataFrame:

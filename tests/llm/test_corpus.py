@@ -97,3 +97,9 @@ def test_tables_are_encoded_whole(docs, rows, no_docs, vocabulary):
         r["doc_id"]: r["text"] or "" for r in rows}
     assert got.where(F.octet_length("ids") == 0).count() == 2  # one null, one empty
     assert bpe.round_trip(no_docs, vocabulary).count() == 0
+
+
+def test_texts_are_encoded_once(docs, vocabulary):
+    plan = bpe.round_trip(docs, vocabulary).selectExpr("length(ids)", "ids", "decoded")
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "pythonUDF0" in text and "pythonUDF1" not in text
